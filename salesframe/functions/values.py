@@ -28,6 +28,20 @@ def signed_text(col: Column) -> Column:
     return F.when(text.rlike(r"(?s)^\(.*\)$"), F.concat(F.lit("-"), inner)).otherwise(text)
 
 
+def signed_from_stripped(stripped: Column) -> Column:
+    """signed_text for a cell that is already stripped of white space."""
+    text = F.regexp_replace(stripped, ",", "")
+    return F.when(text.rlike(r"(?s)^\(.*\)$"),
+                  F.concat(F.lit("-"), F.regexp_extract(text, r"(?s)^\((.*)\)$", 1))).otherwise(text)
+
+
+def exact_from_signed(text: Column) -> Column:
+    """Exact decimal of signed amount text, null unless it is a plain
+    decimal number strictly inside (-10^15, 10^15)."""
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(EXACT))
+    return F.when(F.abs(value) < F.lit(LIMIT).cast(EXACT), value)
+
+
 def exact_amount(col: Column) -> Column:
     """Exact decimal value of an amount or number cell, or null.
 
@@ -36,9 +50,7 @@ def exact_amount(col: Column) -> Column:
     plain decimal number, or when the value is not strictly inside
     (-10^15, 10^15).
     """
-    text = signed_text(col)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(EXACT))
-    return F.when(F.abs(value) < F.lit(LIMIT).cast(EXACT), value)
+    return exact_from_signed(signed_text(col))
 
 
 def to_paise(exact: Column) -> Column:
@@ -56,46 +68,42 @@ SERIAL_EPOCH = "1899-12-30 00:00:00"
 
 # Text forms of a date, tried in this order: day-month-year with '-',
 # year-month-day with '-', day/month/year with '/', and
-# 'year-month-day hours:minutes:seconds'.  Day and month take one or two
-# digits, the year four.
-_DAY = r"(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
-_MONTH = r"(1[0-2]|0[1-9]|[1-9])"
-_YEAR = r"([0-9]{4})"
-_HOUR = r"(2[0-3]|[0-1][0-9]|[0-9])"
-_MINUTE = r"([0-5][0-9]|[0-9])"
-_SECOND = r"([0-5][0-9]|[0-9])"
+# 'year-month-day hours:minutes:seconds'.  Day, month, hours, minutes and
+# seconds take one or two digits, the year exactly four.  The regular
+# expression fixes the shape; the strict parser then rejects impossible
+# calendar dates (31-02-2026, month 13, 00-00-0000).
+_D = r"(3[01]|[12][0-9]|0[1-9]|[1-9])"
+_M = r"(1[0-2]|0[1-9]|[1-9])"
+_Y = r"[0-9]{4}"
+_T = r"(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])"
 DATE_FORMS = [
-    (f"^{_DAY}-{_MONTH}-{_YEAR}$", ("d", "m", "y")),
-    (f"^{_YEAR}-{_MONTH}-{_DAY}$", ("y", "m", "d")),
-    (f"^{_DAY}/{_MONTH}/{_YEAR}$", ("d", "m", "y")),
-    (f"^{_YEAR}-{_MONTH}-{_DAY}\\s+{_HOUR}:{_MINUTE}:{_SECOND}$", ("y", "m", "d", "H", "M", "S")),
+    (f"^{_D}-{_M}-{_Y}$", "d-M-yyyy"),
+    (f"^{_Y}-{_M}-{_D}$", "yyyy-M-d"),
+    (f"^{_D}/{_M}/{_Y}$", "d/M/yyyy"),
+    (f"^{_Y}-{_M}-{_D} {_T}$", "yyyy-M-d H:m:s"),
 ]
 
 
-def _form_value(text: Column, pattern: str, parts: tuple) -> Column:
-    def part(name):
-        if name not in parts:
-            return F.lit(0)
-        return F.trim(F.regexp_extract(text, pattern, parts.index(name) + 1)).cast("int")
-
-    built = F.try_make_timestamp_ntz(
-        part("y"), part("m"), part("d"), part("H"), part("M"),
-        part("S").cast("decimal(16,6)"))
-    return F.when(text.rlike(pattern), built)
-
-
-def parse_date(col: Column) -> Column:
-    """Timestamp (no time zone) of a date cell, or null.
+def parse_stripped_date(text: Column) -> Column:
+    """Timestamp of an already stripped date cell, or null.
 
     A whole number n with 1 < n < 100000 is a spreadsheet day number
-    (1899-12-30 plus n days); otherwise the first matching text form wins,
-    and impossible calendar dates give null.
+    (1899-12-30 plus n days); otherwise the first matching text form wins.
     """
-    text = strip_ws(col)
-    serial = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    digits = text.rlike(r"^[0-9]+$")
+    serial = F.when(digits, text.try_cast("bigint"))
     serial_value = F.when(
         (serial > 1) & (serial < 100000),
-        F.timestamp_add("DAY", serial.cast("int"), F.lit(SERIAL_EPOCH).cast("timestamp_ntz")),
-    )
-    forms = [_form_value(text, pattern, parts) for pattern, parts in DATE_FORMS]
-    return F.coalesce(serial_value, *forms)
+        F.timestamp_add("DAY", serial.cast("int"), F.lit(SERIAL_EPOCH).cast("timestamp_ntz")))
+    spaced = F.regexp_replace(text, r"\s+", " ")
+    forms = []
+    for pattern, layout in DATE_FORMS:
+        source = spaced if " " in layout else text
+        forms.append(F.when(source.rlike(pattern),
+                            F.try_to_timestamp(source, F.lit(layout)).cast("timestamp_ntz")))
+    return F.when(digits, serial_value).otherwise(F.coalesce(*forms))
+
+
+def parse_date(col: Column) -> Column:
+    """Timestamp (no time zone) of a date cell, or null."""
+    return parse_stripped_date(strip_ws(col))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from salesframe.functions.derived import (
     calendar_columns, discount_cost, interval_columns, strict_tax)
+from salesframe.functions import sqltext as sql
 from salesframe.functions.text import clean_text
-from salesframe.functions.values import exact_amount, parse_date, to_double, to_paise
 from salesframe.schema import (
     DATE, FIELD_KINDS, FIELDS, MONEY, NUMBER, REQUIRED, SALES_COLUMNS, TEXT)
 
@@ -46,6 +46,14 @@ def imported_rows(rows: DataFrame, admission: DataFrame) -> DataFrame:
     return non_blank(rows).join(imported, "sheet_id")
 
 
+def stripped_column(field: str) -> str:
+    return f"stripped_{field}"
+
+
+def signed_column(field: str) -> str:
+    return f"signed_{field}"
+
+
 def parsed_rows(rows: DataFrame, admission: DataFrame) -> DataFrame:
     """Typed rows of imported sheets with their rejection verdict.
 
@@ -55,32 +63,44 @@ def parsed_rows(rows: DataFrame, admission: DataFrame) -> DataFrame:
     money and number fields, ``extra`` (cleaned ``source:`` cells), the
     derived calendar, interval, discount and tax columns, ``failed`` (the
     required fields that are missing or invalid) and ``rejected``.
+
+    The work is staged in narrow projections — stripped cell text, signed
+    numeric text, exact values, typed values, derived columns — so each
+    intermediate is computed once per row even where whole-stage code
+    generation is off for such a wide schema.  The wide stages are written
+    as SQL text: one expression per column keeps plan construction cheap.
     """
     base = imported_rows(rows, admission)
-    typed: list[Column] = []
-    exact: list[Column] = []
+    lineage = ["row_id", "sheet_id", "file_id", "sheet_index", "sheet_name", "row_number"]
+    numeric = [f for f in FIELDS if FIELD_KINDS[f] in (MONEY, NUMBER)]
+    q = sql.ident
+    extra = F.array_sort(F.filter(
+        F.transform("extras", lambda e: F.struct(
+            e["name"].alias("name"), clean_text(F.get(F.col("cells"), e["pos"])).alias("value"))),
+        lambda e: e["value"].isNotNull()))
+    stripped = base.select(*lineage, extra.alias("extra"), "cells", "layout").selectExpr(
+        *lineage, "extra", *[f"{sql.strip(sql.cell(f))} AS {q(stripped_column(f))}" for f in FIELDS])
+    keep_stripped = [q(stripped_column(f)) for f in FIELDS if f not in numeric]
+    signed = stripped.selectExpr(
+        *lineage, "extra", *keep_stripped,
+        *[f"{sql.signed(q(stripped_column(f)))} AS {q(signed_column(f))}" for f in numeric])
+    exact = signed.selectExpr(
+        *lineage, "extra", *keep_stripped,
+        *[q(signed_column(f)) for f in numeric if FIELD_KINDS[f] == NUMBER],
+        *[f"{sql.exact(q(signed_column(f)))} AS {q(exact_column(f))}" for f in numeric])
+    typed: list[str] = []
     for f in FIELDS:
         kind = FIELD_KINDS[f]
-        raw = cell(f)
         if kind == TEXT:
-            typed.append(clean_text(raw).alias(f))
+            expr = sql.text_value(q(stripped_column(f)))
         elif kind == DATE:
-            typed.append(parse_date(raw).alias(f))
+            expr = sql.date_value(q(stripped_column(f)))
+        elif kind == MONEY:
+            expr = sql.paise(q(exact_column(f)))
         else:
-            value = exact_amount(raw)
-            exact.append(value.alias(exact_column(f)))
-            typed.append((to_paise(F.col(exact_column(f))) if kind == MONEY
-                          else to_double(raw, F.col(exact_column(f)))).alias(f))
-    extra = F.array_sort(F.filter(
-        F.transform("extras", lambda e: F.struct(
-            e["name"].alias("name"), clean_text(F.get(F.col("cells"), e["pos"])).alias("value"))),
-        lambda e: e["value"].isNotNull()))
-    lineage = ["row_id", "sheet_id", "file_id", "sheet_index", "sheet_name", "row_number"]
-    # Exact decimals first, so the money projections reuse them.
-    with_exact = base.select(*lineage, "cells", "layout", extra.alias("extra"), *exact)
-    typed_df = with_exact.select(*lineage, "extra", *typed,
-                                 *[F.col(exact_column(f)) for f in FIELDS
-                                   if FIELD_KINDS[f] in (MONEY, NUMBER)])
+            expr = sql.number(q(exact_column(f)), q(signed_column(f)))
+        typed.append(f"{expr} AS {q(f)}")
+    typed_df = exact.selectExpr(*lineage, "extra", *typed, *[q(exact_column(f)) for f in numeric])
     failed = F.filter(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in REQUIRED]),
                       lambda x: x.isNotNull())
     derived = {**calendar_columns(F.col("date")), **interval_columns()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -20,6 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -37,10 +39,36 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers.
+
+    The few pandas helpers are pickled by reference, so workers must be
+    able to import the package: it is zipped once per application into the
+    shared working folder and added with ``addPyFile`` (what ``--py-files``
+    does at submit time).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(work_dir(spark), f"pyfiles-{uuid.uuid4().hex[:12]}")
+    os.makedirs(target)
+    archive = shutil.make_archive(os.path.join(target, "salesframe"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings to an existing session."""
+    """Apply the runtime SQL settings to an existing session and ship the
+    package to the Python workers."""
+    ship_package(spark)
     for key, value in SESSION_SETTINGS.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         try:
             spark.conf.set(key, value)

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from salesframe.session import configure
+
 WORKBOOK_FILES = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -103,6 +105,7 @@ class WorkbookTables:
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> "WorkbookTables":
+        configure(spark)
         return cls(
             files=read_table(spark, source_dir, "workbook_files"),
             sheets=read_table(spark, source_dir, "workbook_sheets"),
