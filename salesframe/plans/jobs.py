@@ -16,10 +16,11 @@ from salesframe.functions.derived import calendar_columns
 from salesframe.operators import (
     audit, cells, charts, commercial, compare, distributions, explorer, kpis as kpi_ops,
     matrix, metadata, tax, trend)
+from salesframe.plans import requests as view_requests
 from salesframe.plans.ingest import open_ingest, open_sales
 from salesframe.schema import CALENDAR_COLUMNS, INTERVALS
 from salesframe.sources import headings, registry
-from salesframe.sources.tables import WorkbookTables
+from salesframe.sources.tables import WorkbookTables, read_table
 
 
 # Ingest and registry
@@ -408,3 +409,34 @@ def export_rows(spark: SparkSession, source_dir: str, search: str | None = None,
                 descending: bool = True) -> DataFrame:
     """All matching rows in explorer order, in display form."""
     return explorer.export_rows(open_sales(spark, source_dir), search, sort, descending)
+
+
+# Dashboard requests in batch
+
+def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "view_requests")
+
+
+def validate_view_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity and first error of every dashboard request."""
+    return view_requests.validate_view_requests(_requests(spark, source_dir))
+
+
+def batch_view_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """KPI bundle of every valid request's filter context."""
+    return view_requests.batch_view_kpis(open_sales(spark, source_dir), _requests(spark, source_dir))
+
+
+def batch_view_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every ranking every valid request's page shows."""
+    return view_requests.batch_view_rankings(open_sales(spark, source_dir), _requests(spark, source_dir))
+
+
+def batch_explorer_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The requested explorer page of every valid explorer request."""
+    return view_requests.batch_explorer_pages(open_sales(spark, source_dir), _requests(spark, source_dir))
+
+
+def batch_fy_compare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matched-day fiscal-year comparison of every request asking for one."""
+    return view_requests.batch_fy_compare(open_sales(spark, source_dir), _requests(spark, source_dir))
