@@ -256,8 +256,17 @@ def master_conflicts(sales: DataFrame, examples: int = 8) -> DataFrame:
     distinct non-null value, and the first ``examples`` such material codes.
     Columns: kind, field, count, examples.
     """
+    return conflicts_from_values(master_values(sales), examples)
+
+
+def master_values(sales: DataFrame) -> DataFrame:
+    """Distinct (field, material, value) master attribute values."""
     pairs = F.array(*[F.struct(F.lit(a).alias("field"), F.col(a).alias("value")) for a in MASTER_ATTRIBUTES])
-    long = sales.select("material", F.inline(pairs)).where(F.col("value").isNotNull())
+    return sales.select("material", F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
+
+
+def conflicts_from_values(long: DataFrame, examples: int = 8) -> DataFrame:
+    """Master conflicts from (field, material, value) rows."""
     conflicting = (long.groupBy("field", "material")
                    .agg(F.count_distinct("value").alias("values"))
                    .where(F.col("values") > 1))

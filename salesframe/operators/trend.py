@@ -34,6 +34,11 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
     this and the two preceding calendar months only when all three exist.
     """
     months = grouped(sales.where(F.col("period").isNotNull()), ["period"], TREND_MEASURES)
+    return month_growth(months)
+
+
+def month_growth(months: DataFrame) -> DataFrame:
+    """Growth columns over a month table (period and TREND_MEASURES)."""
     m = month_index()
     line = Window.orderBy("m")
     prev = F.sum("net").over(line.rangeBetween(-1, -1))

@@ -21,6 +21,7 @@ from salesframe.plans.ingest import open_ingest, open_sales
 from salesframe.schema import CALENDAR_COLUMNS, INTERVALS
 from salesframe.sources import headings, registry
 from salesframe.sources.tables import WorkbookTables, read_table
+from salesframe.streaming.incremental import open_incremental
 
 
 # Ingest and registry
@@ -440,3 +441,25 @@ def batch_explorer_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_fy_compare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matched-day fiscal-year comparison of every request asking for one."""
     return view_requests.batch_fy_compare(open_sales(spark, source_dir), _requests(spark, source_dir))
+
+
+# Incremental (streaming) ingest
+
+def incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded files and their sales row counts after streaming all input."""
+    return open_incremental(spark, source_dir).loaded()
+
+
+def streaming_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The KPI bundle kept current by the incremental ingest."""
+    return open_incremental(spark, source_dir).kpis()
+
+
+def streaming_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly trend kept current by the incremental ingest."""
+    return open_incremental(spark, source_dir).monthly_trend()
+
+
+def streaming_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality report kept current by the incremental ingest."""
+    return open_incremental(spark, source_dir).quality_report()

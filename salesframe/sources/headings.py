@@ -82,9 +82,20 @@ def sheet_admission(sheets: DataFrame, rows: DataFrame, vocabulary: DataFrame) -
     rows, fields, layout, extras.  ``rows`` counts the sheet rows with at
     least one non-null cell and is only set for imported sheets.
     """
-    per_sheet = sheet_fields(resolve_headings(sheets, vocabulary))
     non_blank = (rows.where(F.exists("cells", lambda c: c.isNotNull()))
                  .groupBy("sheet_id").agg(F.count("*").alias("non_blank")))
+    return sheet_status(sheets, vocabulary, non_blank)
+
+
+def sheet_status(sheets: DataFrame, vocabulary: DataFrame, non_blank: DataFrame | None = None) -> DataFrame:
+    """Sheet admission from the heading rows alone (row counts optional).
+
+    ``non_blank`` (sheet_id, non_blank) supplies the row counts; without it
+    imported sheets report 0 rows.
+    """
+    per_sheet = sheet_fields(resolve_headings(sheets, vocabulary))
+    if non_blank is None:
+        non_blank = per_sheet.select("sheet_id", F.lit(0).cast("bigint").alias("non_blank")).limit(0)
     missing = _missing_required("fields")
     status = (F.when(F.size(missing) > 0, F.lit("Skipped"))
               .when(F.col("positions") != F.col("distinct_fields"), F.lit("Rejected"))
