@@ -16,6 +16,7 @@ from salesframe.functions.derived import calendar_columns
 from salesframe.operators import (
     audit, cells, charts, commercial, compare, distributions, explorer, kpis as kpi_ops,
     matrix, metadata, tax, trend)
+from salesframe.plans import pages
 from salesframe.plans import requests as view_requests
 from salesframe.plans.ingest import open_ingest, open_sales
 from salesframe.schema import CALENDAR_COLUMNS, INTERVALS
@@ -463,3 +464,20 @@ def streaming_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality report kept current by the incremental ingest."""
     return open_incremental(spark, source_dir).quality_report()
+
+
+# Pages, snapshots and reports
+
+def page_bundle(spark: SparkSession, source_dir: str, page: str = "overview") -> DataFrame:
+    """Every table of one dashboard page, one JSON record per row."""
+    return pages.as_records(pages.page_bundle(open_sales(spark, source_dir), page), page)
+
+
+def snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write an atomic snapshot of the nine analytic pages; its manifest."""
+    return pages.snapshot(open_sales(spark, source_dir))
+
+
+def report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four printed-report tables of every page with their top rows."""
+    return pages.report_tables(open_sales(spark, source_dir))
