@@ -19,6 +19,11 @@ DISTINCT_MEASURES = {
     "brands": "brand", "therapies": "therapy", "shipments": "delivery_document",
 }
 
+# Distinct counts that stay exact even in approximate mode: master
+# attributes with small domains, where one sketch-register collision would
+# already be a large relative error, and whose exact count is cheap.
+SMALL_DOMAIN_MEASURES = {"brands", "therapies"}
+
 # Columns of S the bundle reads.
 BUNDLE_INPUTS = ["net", "gross", "discount", "quantity", "tax"] + list(DISTINCT_MEASURES.values())
 
@@ -56,7 +61,7 @@ def partial_aggregates(measures: list[str] | None = None, approx: bool = False,
         aggs.append(F.sum("quantity").alias("_quantity"))
     for m, col in DISTINCT_MEASURES.items():
         if m in need:
-            if approx:
+            if approx and m not in SMALL_DOMAIN_MEASURES:
                 aggs.append(F.approx_count_distinct(col, rsd).alias(f"_{m}"))
             else:
                 aggs.append(F.count_distinct(col).alias(f"_{m}"))

@@ -20,8 +20,10 @@ METRICS = ("net", "quantity", "invoices")
 def kpis(sales: DataFrame, approx: bool = False, measures: list[str] | None = None) -> DataFrame:
     """One row: the KPI bundle over every row of ``sales``.
 
-    With ``approx=True`` the six distinct counts use HyperLogLog++ sketches
-    (1 % relative standard deviation); every other measure stays exact.
+    With ``approx=True`` the distinct counts of the identifier columns
+    (invoices, customers, materials, shipments) use HyperLogLog++ sketches
+    (1 % relative standard deviation); brands, therapies and every other
+    measure stay exact.
     """
     aggs, final = bundle(measures, approx)
     return sales.agg(*aggs).select(*final)
