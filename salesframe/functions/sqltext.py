@@ -34,8 +34,8 @@ def strip(expr: str) -> str:
 
 
 def cell(field: str) -> str:
-    """The raw cell under ``field`` on a row with ``cells`` and ``layout``."""
-    return f"get(cells, try_element_at(layout, {literal(field)}))"
+    """The raw cell under ``field`` on a row with ``cells`` and ``positions``."""
+    return f"get(cells, positions.{ident(field)})"
 
 
 def signed(stripped: str) -> str:

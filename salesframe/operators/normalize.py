@@ -22,7 +22,7 @@ from salesframe.schema import (
 
 def cell(field: str) -> Column:
     """Raw text of the cell under ``field`` (null when the sheet lacks it)."""
-    return F.get(F.col("cells"), F.try_element_at(F.col("layout"), F.lit(field)))
+    return F.get(F.col("cells"), F.col("positions")[field])
 
 
 def exact_column(field: str) -> str:
@@ -42,7 +42,7 @@ def imported_rows(rows: DataFrame, admission: DataFrame) -> DataFrame:
     hot sheet across tasks (skew join).
     """
     imported = admission.where(F.col("status") == "Imported").select(
-        "sheet_id", "file_id", "sheet_index", "sheet_name", "layout", "extras")
+        "sheet_id", "file_id", "sheet_index", "sheet_name", "layout", "positions", "extras")
     return non_blank(rows).join(imported, "sheet_id")
 
 
@@ -78,7 +78,7 @@ def parsed_rows(rows: DataFrame, admission: DataFrame) -> DataFrame:
         F.transform("extras", lambda e: F.struct(
             e["name"].alias("name"), clean_text(F.get(F.col("cells"), e["pos"])).alias("value"))),
         lambda e: e["value"].isNotNull()))
-    stripped = base.select(*lineage, extra.alias("extra"), "cells", "layout").selectExpr(
+    stripped = base.select(*lineage, extra.alias("extra"), "cells", "positions").selectExpr(
         *lineage, "extra", *[f"{sql.strip(sql.cell(f))} AS {q(stripped_column(f))}" for f in FIELDS])
     keep_stripped = [q(stripped_column(f)) for f in FIELDS if f not in numeric]
     signed = stripped.selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesframe.functions.text import normalise_heading
-from salesframe.schema import REQUIRED, REQUIRED_LABELS
+from salesframe.schema import FIELDS, REQUIRED, REQUIRED_LABELS
 
 SOURCE_PREFIX = "source:"
 
@@ -79,7 +79,7 @@ def sheet_admission(sheets: DataFrame, rows: DataFrame, vocabulary: DataFrame) -
     """Status of every sheet: Imported, Skipped or Rejected.
 
     Columns: sheet_id, file_id, sheet_index, sheet_name, status, reason,
-    rows, fields, layout, extras.  ``rows`` counts the sheet rows with at
+    rows, fields, layout, extras, positions.  ``rows`` counts the sheet rows with at
     least one non-null cell and is only set for imported sheets.
     """
     non_blank = (rows.where(F.exists("cells", lambda c: c.isNotNull()))
@@ -117,4 +117,8 @@ def sheet_status(sheets: DataFrame, vocabulary: DataFrame, non_blank: DataFrame
         F.when(status == "Imported", F.map_from_entries("entries")).alias("layout"),
         "extras",
     )
-    return admitted
+    # The same map as a fixed struct (one 0-based position per canonical
+    # field, null when absent), built once per sheet so that row parsing
+    # reads a position by field offset instead of searching the map.
+    positions = F.struct(*[F.try_element_at(F.col("layout"), F.lit(f)).alias(f) for f in FIELDS])
+    return admitted.withColumn("positions", F.when(F.col("layout").isNotNull(), positions))
