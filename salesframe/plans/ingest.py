@@ -10,7 +10,8 @@ Steps, each a DataFrame stage written to the shared working folder:
    (``registry``);
 5. the sales table S: accepted rows of loaded files (``sales``, partitioned
    by file);
-6. audit issues per admissible workbook (``issues``);
+6. audit issues per admissible workbook (``issues``) and the quality
+   report of the loaded set (``quality_report``);
 7. the manifest, written last so a reader that sees it sees a finished run.
 
 Writing the parsed rows once cuts the lineage: every later stage (audits,
@@ -127,6 +128,10 @@ class IngestRun:
     def issues(self) -> DataFrame:
         return self.table("issues")
 
+    @property
+    def quality_report(self) -> DataFrame:
+        return self.table("quality_report")
+
 
 def run_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> IngestRun:
     """Run the whole ingest over the raw tables in ``source_dir``.
@@ -134,7 +139,7 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     Output tables go to ``out_dir`` (a fresh folder under the shared working
     folder by default), which must not exist yet.
     """
-    from salesframe.operators.audit import file_issues
+    from salesframe.operators.audit import file_issues, quality_report
 
     configure(spark)
     out = out_dir or new_run_dir(spark, "ingest")
@@ -151,8 +156,9 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     parsed = write(parsed_rows(tables.rows, admission), "parsed", "file_id")
     manifest = file_manifest(tables.files, admission, parsed).cache()
     registry = write(loaded_files(tables.actions, tables.files, manifest), "registry")
-    write(sales_rows(parsed, registry), "sales", "file_id")
-    write(file_issues(accepted_rows(parsed, manifest), parsed, manifest, admission), "issues")
+    sales = write(sales_rows(parsed, registry), "sales", "file_id")
+    issues = write(file_issues(accepted_rows(parsed, manifest), parsed, manifest, admission), "issues")
+    write(quality_report(issues, registry, sales), "quality_report")
     write(manifest, "manifest")
     manifest.unpersist()
     return IngestRun(spark, out, tables)

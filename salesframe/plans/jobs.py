@@ -19,6 +19,7 @@ from salesframe.operators import (
 from salesframe.plans import pages
 from salesframe.plans import requests as view_requests
 from salesframe.plans.ingest import open_ingest, open_sales
+from salesframe.session import new_run_dir
 from salesframe.schema import CALENDAR_COLUMNS, INTERVALS
 from salesframe.sources import headings, registry
 from salesframe.sources.tables import WorkbookTables, read_table
@@ -180,9 +181,9 @@ def audit_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Issues of the loaded workbooks plus material-master conflicts."""
-    run = open_ingest(spark, source_dir)
-    return audit.quality_report(run.issues, run.registry, run.sales)
+    """Issues of the loaded workbooks plus material-master conflicts (the
+    table the ingest wrote)."""
+    return open_ingest(spark, source_dir).quality_report
 
 
 def quality_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,8 +410,10 @@ def explorer_page(spark: SparkSession, source_dir: str, search: str | None = Non
 
 def export_rows(spark: SparkSession, source_dir: str, search: str | None = None, sort: str = "date",
                 descending: bool = True) -> DataFrame:
-    """All matching rows in explorer order, in display form."""
-    return explorer.export_rows(open_sales(spark, source_dir), search, sort, descending)
+    """Write the spreadsheet-safe CSV export and return its rows."""
+    sales = open_sales(spark, source_dir)
+    explorer.write_export_csv(sales, new_run_dir(spark, "export"), search, sort, descending)
+    return explorer.export_rows(sales, search, sort, descending)
 
 
 # Dashboard requests in batch
@@ -420,8 +423,12 @@ def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_view_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validity and first error of every dashboard request."""
-    return view_requests.validate_view_requests(_requests(spark, source_dir))
+    """Validity and first error of every dashboard request; the rejected
+    requests are written with their error."""
+    verdicts = view_requests.validate_view_requests(_requests(spark, source_dir))
+    folder = new_run_dir(spark, "requests")
+    verdicts.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{folder}/rejected_requests")
+    return verdicts
 
 
 def batch_view_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
