@@ -40,9 +40,9 @@ def cell(field: str) -> str:
 
 def signed(stripped: str) -> str:
     """Numeric text without commas, with (x) written as -x."""
-    text = f"regexp_replace({stripped}, ',', '')"
-    return (f"CASE WHEN {text} RLIKE {literal('(?s)^[(].*[)]$')} "
-            f"THEN concat('-', regexp_extract({text}, {literal('(?s)^[(](.*)[)]$')}, 1)) "
+    text = f"replace({stripped}, ',', '')"
+    return (f"CASE WHEN startswith({text}, '(') AND endswith({text}, ')') AND length({text}) > 1 "
+            f"THEN concat('-', substr({text}, 2, length({text}) - 2)) "
             f"ELSE {text} END")
 
 

@@ -129,9 +129,30 @@ def content_key(df: DataFrame, with_extra: bool = True) -> Column:
     return F.struct(*parts)
 
 
+def with_signature(df: DataFrame, with_extra: bool = True) -> DataFrame:
+    """Add ``content`` and a 96-bit signature of it (``sig_a``, ``sig_b``).
+
+    Equal contents always have equal signatures, so grouping on the
+    signature first (a few bytes per row through the shuffle) finds every
+    candidate group; full contents are compared only inside those groups,
+    keeping results exact while the wide rows stay where they are.
+    """
+    content = content_key(df, with_extra)
+    return df.select("*", content.alias("content"),
+                     F.xxhash64(content).alias("sig_a"), F.hash(content).alias("sig_b"))
+
+
+def duplicate_candidates(rows: DataFrame, keys: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """Rows whose signature repeats within their ``keys`` group."""
+    signed = with_signature(rows)
+    group = [*keys, "sig_a", "sig_b"]
+    repeated = signed.groupBy(*group).count().where(F.col("count") > 1).select(*group)
+    return signed.join(repeated, group, "left_semi")
+
+
 def duplicate_counts(accepted: DataFrame) -> DataFrame:
     """Accepted rows that repeat an earlier row of the same workbook."""
-    groups = accepted.groupBy("file_id", content_key(accepted).alias("content")).count()
+    groups = duplicate_candidates(accepted).groupBy("file_id", "content").count()
     return (groups.groupBy("file_id").agg(F.sum(F.col("count") - 1).alias("count"))
             .select("file_id", F.lit(DUPLICATES).alias("kind"),
                     F.lit(None).cast("string").alias("field"), "count")
@@ -282,18 +303,18 @@ def conflicts_from_values(long: DataFrame, examples: int = 8) -> DataFrame:
 def duplicate_flags(accepted_loaded: DataFrame) -> DataFrame:
     """Rows repeating an earlier row of the same workbook, with the first one.
 
-    The first occurrence per (file, content) is found by aggregation (partial
+    Only rows whose content signature repeats are compared in full; the
+    first occurrence per (file, content) is found by aggregation (partial
     aggregation keeps a hot content cheap) and joined back on the content.
     Columns: row_id, first_row_id.
     """
-    keyed = accepted_loaded.select(
-        "file_id", "row_id",
-        F.struct("sheet_index", "row_number", "row_id").alias("position"),
-        content_key(accepted_loaded).alias("content"))
-    first = (keyed.groupBy("file_id", "content")
+    candidates = duplicate_candidates(accepted_loaded).select(
+        "file_id", "row_id", "content",
+        F.struct("sheet_index", "row_number", "row_id").alias("position"))
+    first = (candidates.groupBy("file_id", "content")
              .agg(F.min("position").alias("first"))
              .select("file_id", "content", F.col("first.row_id").alias("first_row_id")))
-    return (keyed.join(first, ["file_id", "content"])
+    return (candidates.join(first, ["file_id", "content"])
             .where(F.col("row_id") != F.col("first_row_id"))
             .select("row_id", "first_row_id"))
 
@@ -301,12 +322,17 @@ def duplicate_flags(accepted_loaded: DataFrame) -> DataFrame:
 def overlap(accepted: DataFrame) -> DataFrame:
     """Pairs of workbooks sharing identical transaction rows.
 
-    Contents are first reduced to their set of files; pairs are expanded
-    once per distinct file set (not per content), weighted by how many
-    contents share that set.  Columns: file_a, file_b, shared.
+    Signatures found in more than one file select the candidate rows;
+    their full contents are then reduced to the set of files holding each
+    content, and pairs are expanded once per distinct file set (not per
+    content), weighted by how many contents share that set.  Columns:
+    file_a, file_b, shared.
     """
-    content = content_key(accepted, with_extra=False).alias("content")
-    per_content = (accepted.select("file_id", content).distinct()
+    signed = with_signature(accepted, with_extra=False)
+    shared_sigs = (signed.select("file_id", "sig_a", "sig_b").distinct()
+                   .groupBy("sig_a", "sig_b").count().where(F.col("count") > 1).select("sig_a", "sig_b"))
+    candidates = signed.join(shared_sigs, ["sig_a", "sig_b"], "left_semi")
+    per_content = (candidates.select("file_id", "content").distinct()
                    .groupBy("content").agg(F.array_sort(F.collect_list("file_id")).alias("files"))
                    .where(F.size("files") > 1))
     per_set = per_content.groupBy("files").agg(F.count("*").alias("contents"))
