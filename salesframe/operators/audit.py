@@ -10,6 +10,8 @@ any rounding to paise.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -98,28 +100,6 @@ def missing_fields(manifest: DataFrame) -> DataFrame:
             .transform(_issues))
 
 
-def invalid_values(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Missing or invalid values per present field, plus rejected rows.
-
-    Counts run over every processed row of an admissible file; rows of
-    sheets that lack a field present elsewhere in the file count as null.
-    """
-    kinds = {MONEY: INVALID_NUMBER, NUMBER: INVALID_NUMBER, DATE: INVALID_DATE, TEXT: MISSING_TEXT}
-    admissible = manifest.where("admissible").select("file_id", "fields")
-    counts = (parsed.join(admissible.select("file_id"), "file_id", "left_semi")
-              .groupBy("file_id").agg(
-                  *[F.count_if(F.col(f).isNull()).alias(f"n_{f}") for f in FIELDS],
-                  F.count_if("rejected").alias("n_rejected")))
-    per_field = (_unpivot(counts, [(f"n_{f}", kinds[FIELD_KINDS[f]], f) for f in FIELDS])
-                 .join(admissible, "file_id")
-                 .where(F.array_contains("fields", F.col("field")))
-                 .drop("fields"))
-    rejected = counts.select("file_id", F.lit(REJECTED).alias("kind"),
-                             F.lit(None).cast("string").alias("field"),
-                             F.col("n_rejected").alias("count"))
-    return per_field.unionByName(rejected).transform(_issues)
-
-
 def content_key(df: DataFrame, with_extra: bool = True) -> Column:
     """Row content for equality: parsed canonical values (exact decimals for
     money and numbers) and, optionally, the cleaned ``source:`` cells."""
@@ -159,15 +139,6 @@ def duplicate_counts(accepted: DataFrame) -> DataFrame:
             .transform(_issues))
 
 
-def repeated_invoices(accepted: DataFrame) -> DataFrame:
-    """Accepted rows whose invoice number already appeared in the workbook."""
-    return (accepted.groupBy("file_id")
-            .agg((F.count("*") - F.count_distinct("invoice")).alias("count"))
-            .select("file_id", F.lit(REPEATED_INVOICE).alias("kind"),
-                    F.lit("invoice").alias("field"), "count")
-            .transform(_issues))
-
-
 def _broken(rule_fields: list[str], residual: Column) -> Column:
     """True when every operand is known and the residual exceeds 2 paise."""
     known = F.lit(True)
@@ -195,15 +166,6 @@ def relation_flags(accepted: DataFrame, manifest: DataFrame) -> DataFrame:
     return with_fields(accepted, manifest).select("*", *flags)
 
 
-def relations(accepted: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Rows breaking each money relation beyond the two-paise tolerance."""
-    rules = list(relation_rules())
-    counts = (relation_flags(accepted, manifest).groupBy("file_id")
-              .agg(*[F.count_if(F.col(f"r{i}")).alias(f"r{i}") for i in range(len(rules))]))
-    return (_unpivot(counts, [(f"r{i}", kind, None) for i, kind in enumerate(rules)])
-            .transform(_issues))
-
-
 def relation_examples(accepted: DataFrame, manifest: DataFrame, per_rule: int = 5) -> DataFrame:
     """The first offending rows per workbook and rule, in sheet order.
 
@@ -222,52 +184,139 @@ def relation_examples(accepted: DataFrame, manifest: DataFrame, per_rule: int =
             .select("file_id", "kind", F.col("ordinal").cast("int"), "sheet_name", "row_number", "invoice"))
 
 
+@dataclass(frozen=True)
+class Counter:
+    """One per-workbook count: an aggregate over the rows of a file.
+
+    ``present`` names a field the workbook must carry for the count to be
+    reported (invalid-value counts are only for fields the file has).
+    """
+
+    kind: str
+    field: str | None
+    count: Column
+    present: str | None = None
+
+
+def is_accepted() -> Column:
+    """True on rows that passed the required-value checks."""
+    return ~F.col("rejected")
+
+
+def invalid_value_counters() -> list[Counter]:
+    """Missing or invalid values per field (all processed rows), and the
+    rows rejected for required values."""
+    kinds = {MONEY: INVALID_NUMBER, NUMBER: INVALID_NUMBER, DATE: INVALID_DATE, TEXT: MISSING_TEXT}
+    counters = [Counter(kinds[FIELD_KINDS[f]], f, F.count_if(F.col(f).isNull()), present=f) for f in FIELDS]
+    return counters + [Counter(REJECTED, None, F.count_if("rejected"))]
+
+
+def repeated_invoice_counters() -> list[Counter]:
+    """Accepted rows whose invoice number already appeared in the file."""
+    repeats = F.count_if(is_accepted()) - F.count_distinct(F.when(is_accepted(), F.col("invoice")))
+    return [Counter(REPEATED_INVOICE, "invoice", repeats)]
+
+
+def relation_counters() -> list[Counter]:
+    """Accepted rows breaking each money relation (needs the file's fields)."""
+    counters = []
+    for kind, (rule_fields, residual) in relation_rules().items():
+        applies = F.lit(True)
+        for f in rule_fields:
+            applies = applies & _has(f)
+        counters.append(Counter(kind, None, F.count_if(is_accepted() & applies & _broken(rule_fields, residual))))
+    return counters
+
+
+def value_rule_counters() -> list[Counter]:
+    """Negative quantities and amounts, MRP below rate, expiry before mfg."""
+    counters = [Counter(NEGATIVE, f, F.count_if(is_accepted() & (_exact(f) < 0))) for f in ("quantity", "gross", "net")]
+    mrp = _has("mrp") & _has("rate_before") & (_exact("mrp") < _exact("rate_before"))
+    counters.append(Counter(MRP_BELOW, None, F.count_if(is_accepted() & mrp)))
+    counters.append(Counter(EXPIRY_BEFORE_MFG, None,
+                            F.count_if(is_accepted() & (F.col("expiry_date") < F.col("mfg_date")))))
+    return counters
+
+
+def source_year_counters() -> list[Counter]:
+    """Accepted rows whose stated fiscal year differs from the invoice date's."""
+    differs = F.col("source_year").isNotNull() & (F.col("source_year") != F.col("fiscal_year"))
+    return [Counter(SOURCE_YEAR, None, F.count_if(is_accepted() & differs))]
+
+
+def date_order_counters() -> list[Counter]:
+    """Accepted rows whose date pairs run backwards, per interval."""
+    return [Counter(DATE_ORDER, name, F.count_if(is_accepted() & (raw_interval(name) < 0))) for name in INTERVALS]
+
+
+def count_issues(rows: DataFrame, manifest: DataFrame | None, counters: list[Counter]) -> DataFrame:
+    """Evaluate many per-workbook counters in one aggregation pass.
+
+    With a manifest, rows are restricted to admissible files and carry the
+    file's fields (for rules that depend on them); the result is unpivoted
+    into issue rows with zero counts dropped.
+    """
+    if manifest is not None:
+        rows = rows.join(manifest.where("admissible").select("file_id", "fields"), "file_id")
+        fields = F.first("fields").alias("fields")
+    else:
+        fields = F.array().cast("array<string>").alias("fields")
+    counts = rows.groupBy("file_id").agg(fields, *[c.count.alias(f"c{i}") for i, c in enumerate(counters)])
+    entries = F.array(*[F.struct(F.lit(c.kind).alias("kind"), F.lit(c.field).cast("string").alias("field"),
+                                 F.col(f"c{i}").cast("bigint").alias("count"),
+                                 F.lit(c.present).cast("string").alias("present"))
+                        for i, c in enumerate(counters)])
+    long = counts.select("file_id", "fields", F.inline(entries))
+    return (long.where(F.col("present").isNull() | F.array_contains("fields", F.col("present")))
+            .transform(_issues))
+
+
+def invalid_values(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Missing or invalid values per present field, plus rejected rows.
+
+    Counts run over every processed row of an admissible file; rows of
+    sheets that lack a field present elsewhere in the file count as null.
+    """
+    return count_issues(parsed, manifest, invalid_value_counters())
+
+
+def repeated_invoices(accepted: DataFrame) -> DataFrame:
+    """Accepted rows whose invoice number already appeared in the workbook."""
+    return count_issues(accepted, None, repeated_invoice_counters())
+
+
+def relations(accepted: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Rows breaking the seven money relations beyond the two-paise tolerance."""
+    return count_issues(accepted, manifest, relation_counters())
+
+
 def value_rules(accepted: DataFrame, manifest: DataFrame) -> DataFrame:
     """Negative quantities and amounts, MRP below rate, expiry before mfg."""
-    counts = (with_fields(accepted, manifest).groupBy("file_id").agg(
-        *[F.count_if(_exact(f) < 0).alias(f"neg_{f}") for f in ("quantity", "gross", "net")],
-        F.count_if(_has("mrp") & _has("rate_before") & (_exact("mrp") < _exact("rate_before"))).alias("mrp"),
-        F.count_if(F.col("expiry_date") < F.col("mfg_date")).alias("expiry"),
-    ))
-    pairs = [(f"neg_{f}", NEGATIVE, f) for f in ("quantity", "gross", "net")]
-    pairs += [("mrp", MRP_BELOW, None), ("expiry", EXPIRY_BEFORE_MFG, None)]
-    return _unpivot(counts, pairs).transform(_issues)
+    return count_issues(accepted, manifest, value_rule_counters())
 
 
 def source_year(accepted: DataFrame) -> DataFrame:
     """Rows whose stated fiscal year differs from the invoice date's."""
-    return (accepted.groupBy("file_id")
-            .agg(F.count_if(F.col("source_year").isNotNull()
-                            & (F.col("source_year") != F.col("fiscal_year"))).alias("count"))
-            .select("file_id", F.lit(SOURCE_YEAR).alias("kind"),
-                    F.lit(None).cast("string").alias("field"), "count")
-            .transform(_issues))
+    return count_issues(accepted, None, source_year_counters())
 
 
 def date_order(accepted: DataFrame) -> DataFrame:
     """Rows whose date pairs run backwards, per day interval."""
-    counts = accepted.groupBy("file_id").agg(
-        *[F.count_if(raw_interval(name) < 0).alias(name) for name in INTERVALS])
-    return _unpivot(counts, [(name, DATE_ORDER, name) for name in INTERVALS]).transform(_issues)
+    return count_issues(accepted, None, date_order_counters())
 
 
 def file_issues(accepted: DataFrame, parsed: DataFrame, manifest: DataFrame,
                 admission: DataFrame | None = None) -> DataFrame:
-    """Every per-workbook issue of the admissible workbooks."""
-    parts = [
-        missing_fields(manifest),
-        invalid_values(parsed, manifest),
-        duplicate_counts(accepted),
-        repeated_invoices(accepted),
-        relations(accepted, manifest),
-        value_rules(accepted, manifest),
-        source_year(accepted),
-        date_order(accepted),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every per-workbook issue of the admissible workbooks.
+
+    All counting rules share one aggregation pass over the parsed rows;
+    duplicates add a signature pass and missing fields read the manifest.
+    """
+    counters = (invalid_value_counters() + repeated_invoice_counters() + relation_counters()
+                + value_rule_counters() + source_year_counters() + date_order_counters())
+    return (missing_fields(manifest)
+            .unionByName(count_issues(parsed, manifest, counters))
+            .unionByName(duplicate_counts(accepted)))
 
 
 def master_conflicts(sales: DataFrame, examples: int = 8) -> DataFrame:

@@ -188,3 +188,14 @@ def test_source_year_and_date_order(env):
             if r[end] is not None and r[start] is not None and r[end] < r[start]:
                 want_order[(r["file_id"], name)] += 1
     assert order == dict(want_order)
+
+
+def test_one_pass_issues_equal_the_separate_rules(env):
+    _, run, _, _ = env
+    combined = sorted(tuple(r) for r in audit.file_issues(run.accepted, run.parsed, run.manifest).collect())
+    parts = [audit.missing_fields(run.manifest), audit.invalid_values(run.parsed, run.manifest),
+             audit.duplicate_counts(run.accepted), audit.repeated_invoices(run.accepted),
+             audit.relations(run.accepted, run.manifest), audit.value_rules(run.accepted, run.manifest),
+             audit.source_year(run.accepted), audit.date_order(run.accepted)]
+    separate = sorted(tuple(r) for p in parts for r in p.collect())
+    assert combined == separate
