@@ -94,7 +94,10 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="salesframe-")
-    spark.conf.set("spark.checkpoint.dir", folder)
+    try:
+        spark.conf.set("spark.checkpoint.dir", folder)
+    except Exception:
+        pass
     sc.setCheckpointDir(folder)
     return folder
 
