@@ -2,9 +2,11 @@
 
 Steps, each a DataFrame stage written to the shared working folder:
 
-1. resolve headings and admit sheets (``sheets``);
+1. resolve headings and admit sheets from their heading rows;
 2. parse and type every non-blank row of imported sheets, quarantining rows
-   with missing or invalid required values (``parsed``, partitioned by file);
+   with missing or invalid required values (``parsed``, partitioned by file),
+   then count each sheet's rows from them (``sheets``) — the raw rows are
+   scanned once;
 3. the manifest facts per workbook (admissible, processed, rejected, fields);
 4. replay the upload / replace / remove actions into the file registry
    (``registry``);
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from salesframe.operators.normalize import parsed_rows, sales_columns
 from salesframe.session import configure, new_run_dir
-from salesframe.sources.headings import sheet_admission
+from salesframe.sources.headings import sheet_status, with_row_counts
 from salesframe.sources.registry import loaded_files
 from salesframe.sources.tables import WorkbookTables
 
@@ -152,8 +154,9 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None)
         writer.parquet(os.path.join(out, name))
         return spark.read.parquet(os.path.join(out, name))
 
-    admission = write(sheet_admission(tables.sheets, tables.rows, tables.vocabulary), "sheets")
-    parsed = write(parsed_rows(tables.rows, admission), "parsed", "file_id")
+    status = write(sheet_status(tables.sheets, tables.vocabulary), "sheet_status")
+    parsed = write(parsed_rows(tables.rows, status), "parsed", "file_id")
+    admission = write(with_row_counts(status, parsed), "sheets")
     manifest = file_manifest(tables.files, admission, parsed).cache()
     registry = write(loaded_files(tables.actions, tables.files, manifest), "registry")
     sales = write(sales_rows(parsed, registry), "sales", "file_id")

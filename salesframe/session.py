@@ -77,6 +77,9 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
@@ -93,7 +96,10 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    if sc.applicationId in _LOCAL_DIRS:
+        return _LOCAL_DIRS[sc.applicationId]
     folder = tempfile.mkdtemp(prefix="salesframe-")
+    _LOCAL_DIRS[sc.applicationId] = folder
     try:
         spark.conf.set("spark.checkpoint.dir", folder)
     except Exception:

@@ -122,3 +122,17 @@ def sheet_status(sheets: DataFrame, vocabulary: DataFrame, non_blank: DataFrame
     # reads a position by field offset instead of searching the map.
     positions = F.struct(*[F.try_element_at(F.col("layout"), F.lit(f)).alias(f) for f in FIELDS])
     return admitted.withColumn("positions", F.when(F.col("layout").isNotNull(), positions))
+
+
+def with_row_counts(status: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Sheet admission with row counts taken from the parsed rows.
+
+    The parsed rows are exactly the non-blank rows of imported sheets, so
+    counting them per sheet replaces a separate scan of the raw rows.
+    """
+    counts = parsed.groupBy("sheet_id").agg(F.count("*").alias("_parsed"))
+    return (status.join(counts, "sheet_id", "left")
+            .withColumn("rows", F.when(F.col("status") == "Imported",
+                                       F.coalesce(F.col("_parsed"), F.lit(0)).cast("bigint")))
+            .drop("_parsed")
+            .select(*status.columns))

@@ -20,8 +20,11 @@ def case(request, spark, small_dir, odd_dir):
 
 def test_sheet_admission(case):
     model, run = case
-    got = {r.sheet_id: (r.status, r.reason) for r in run.admission.collect()}
-    want = {k: (v[3], v[4]) for k, v in model.status.items()}
+    got = {r.sheet_id: (r.status, r.reason, r.rows) for r in run.admission.collect()}
+    counts = {}
+    for r in model.parsed:
+        counts[r["sheet_id"]] = counts.get(r["sheet_id"], 0) + 1
+    want = {k: (v[3], v[4], counts.get(k, 0) if v[3] == "Imported" else None) for k, v in model.status.items()}
     assert got == want
 
 
