@@ -38,6 +38,19 @@ def file_dedup(files: DataFrame) -> DataFrame:
             .select("file_id", F.col("first.file_id").alias("first_file_id")))
 
 
+# Reference SQL (DuckDB dialect, table workbook_files) of file_dedup.
+FILE_DEDUP_SQL = """
+SELECT file_id, first_file_id
+FROM (
+    SELECT file_id,
+           first_value(file_id) OVER (
+               PARTITION BY content_sha256 ORDER BY uploaded_at, file_id) AS first_file_id
+    FROM workbook_files
+)
+WHERE file_id <> first_file_id
+"""
+
+
 def clean_actions(actions: DataFrame) -> DataFrame:
     """Collapse client retries: one action per (file_id, action, acted_at)."""
     return (actions.groupBy("file_id", "action", "acted_at")
