@@ -9,7 +9,7 @@ written as SQL text take one call per column.  Semantics are identical to
 from __future__ import annotations
 
 from salesframe.functions.text import WHITESPACE
-from salesframe.functions.values import DATE_FORMS, DECIMAL_PATTERN, EXACT, LIMIT, SERIAL_EPOCH
+from salesframe.functions.values import DATE_FORMS, EXACT, LIMIT, SERIAL_EPOCH
 
 
 def literal(text: str) -> str:
@@ -47,8 +47,15 @@ def signed(stripped: str) -> str:
 
 
 def exact(signed_text: str) -> str:
-    """Exact decimal, null unless a plain number strictly inside +-10^15."""
-    value = f"CASE WHEN {signed_text} RLIKE {literal(DECIMAL_PATTERN)} THEN try_cast({signed_text} AS {EXACT}) END"
+    """Exact decimal, null unless a plain number strictly inside +-10^15.
+
+    A text made only of ASCII digits, signs, points and exponent letters
+    that the strict decimal parser accepts is exactly a plain decimal
+    number (sign, digits, optional point, optional exponent); the
+    character test is a cheap stand-in for the full pattern match.
+    """
+    plain = f"translate({signed_text}, '0123456789+-.eE', '') = ''"
+    value = f"CASE WHEN {plain} THEN try_cast({signed_text} AS {EXACT}) END"
     return f"CASE WHEN abs({value}) < CAST({LIMIT} AS {EXACT}) THEN {value} END"
 
 

@@ -36,9 +36,9 @@ def amount(text):
         return None
     try:
         value = Decimal(t)
-    except InvalidOperation:
-        return None
-    if not value.is_finite() or abs(value) >= Decimal("1e15"):
+        if not value.is_finite() or abs(value) >= Decimal("1e15"):
+            return None
+    except (InvalidOperation, ArithmeticError):
         return None
     return value
 

@@ -12,7 +12,9 @@ from salesframe.functions.text import clean_text, normalise_heading
 
 AMOUNTS = ["1234.50", "1,234.50", "-16.29", "(16.29)", "1,200", "n/a", "abc", "NaN", "inf", "1e16", "--",
            "1.2.3", "", "   ", None, "1e3", ".5", "5.", "+7", "0.005", "-0.005", "0.015", "999999999999999.99",
-           "1000000000000000", " 12.345 ", " 12\t", "(3)", "()", "1_000", "2.675", "12e-2"]
+           "1000000000000000", " 12.345 ", " 12\t", "(3)", "()", "1_000", "2.675", "12e-2",
+           "1e", "e1", "+.5", "-.", "1e+-5", "++5", "5e05", "1E+5", "00.5", "1-2", "1.2e3.4", ".", "+",
+           "1e999999999999", "１２", "١٢", "0x10", "1,2,3", "(1,000.50)", "- 5", "5 -"]
 DATES = ["03/04/2025", "3-4-2026", "2026-04-01", "2026-4-1", "2026-04-01 00:00:00", "2026-04-01 7:5:9",
          "2026-04-01  10:00:00", "46113", "1", "2", "99999", "100000", "31-02-2026", "TBD", "2026/13/01",
          "00-00-0000", "29-02-2024", "29-02-2025", " 01-04-2026 ", "1-1-20260", "", None, "2026-02-30",
