@@ -16,6 +16,7 @@ from salesframe.functions.derived import (
     calendar_columns, discount_cost, interval_columns, strict_tax)
 from salesframe.functions import sqltext as sql
 from salesframe.functions.text import clean_text
+from salesframe.session import broadcast_if_small
 from salesframe.schema import (
     DATE, FIELD_KINDS, FIELDS, MONEY, NUMBER, REQUIRED, SALES_COLUMNS, TEXT)
 
@@ -34,16 +35,25 @@ def non_blank(rows: DataFrame) -> DataFrame:
     return rows.where(F.exists("cells", lambda c: c.isNotNull()))
 
 
-def imported_rows(rows: DataFrame, admission: DataFrame) -> DataFrame:
+def imported_rows(rows: DataFrame, admission: DataFrame, with_layout: bool = False) -> DataFrame:
     """Non-blank rows of imported sheets joined with their sheet facts.
 
-    The sheet side has one row per imported sheet; adaptive execution
-    broadcasts it when its measured size is small and otherwise splits a
-    hot sheet across tasks (skew join).
+    The sheet side has one narrow row per imported sheet (ids, name, the
+    struct of field positions, the unknown-heading positions).  It is
+    broadcast when its counted size is small, so the raw rows are never
+    shuffled; beyond that the join shuffles on sheet_id and adaptive
+    execution splits a hot sheet across tasks.
     """
-    imported = admission.where(F.col("status") == "Imported").select(
-        "sheet_id", "file_id", "sheet_index", "sheet_name", "layout", "positions", "extras")
-    return non_blank(rows).join(imported, "sheet_id")
+    columns = ["sheet_id", "file_id", "sheet_index", "sheet_name", "positions", "extras"]
+    if with_layout:
+        columns.append("layout")
+    imported = admission.where(F.col("status") == "Imported").select(*columns)
+    return non_blank(rows).join(broadcast_if_small(imported, SHEET_ROW_BYTES), "sheet_id")
+
+
+# Generous size of one imported-sheet row on the join's small side: ids and
+# name, 57 positions, and the unknown-heading positions.
+SHEET_ROW_BYTES = 2048
 
 
 def stripped_column(field: str) -> str:

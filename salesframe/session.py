@@ -7,7 +7,8 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job here relies on: UTC wall-clock arithmetic on
 # timestamp_ntz values, adaptive execution (runtime broadcast of small
@@ -111,3 +112,20 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-before-used folder under the working folder."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+# Largest side a join may broadcast after its size has been checked.
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+
+
+def broadcast_if_small(df: DataFrame, row_bytes: int, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its counted rows prove it small.
+
+    The count is an action on an already-written, small table; beyond the
+    limit the frame is returned as is and the join shuffles (with adaptive
+    skew handling) instead.
+    """
+    rows = df.count()
+    if rows * row_bytes <= limit:
+        return F.broadcast(df)
+    return df
