@@ -36,8 +36,13 @@ def calendar_columns(date: Column) -> dict[str, Column]:
 
 
 def whole_days(later: Column, earlier: Column) -> Column:
-    """later - earlier in days, rounded down for partial days, as double."""
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
+    """later - earlier in days, rounded down for partial days, as double.
+
+    The difference is taken between the wall-clock (time-zone-free)
+    timestamps in microseconds, so no session time zone or daylight-saving
+    shift can move a day boundary.
+    """
+    micros = F.timestamp_diff("MICROSECOND", earlier, later)
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("double")
 
 

@@ -79,3 +79,16 @@ def test_number_parser_agrees(spark, text):
     exact = sql.exact(sql.signed(sql.strip("t")))
     r = df.selectExpr(f"{sql.number(exact, sql.signed(sql.strip('t')))} AS v").first()
     assert r.v == float(amount(text))
+
+
+def test_day_intervals_ignore_the_session_time_zone(spark):
+    from salesframe.functions.derived import whole_days
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2026-03-09 00:00:00' a, timestamp_ntz'2026-03-07 00:00:00' b, "
+                       "timestamp_ntz'2026-03-08 22:00:00' c")
+        r = df.select(whole_days(F.col("a"), F.col("b")).alias("ab"), whole_days(F.col("c"), F.col("a")).alias("ca"),
+                      whole_days(F.col("a"), F.col("c")).alias("ac")).first()
+        assert (r.ab, r.ca, r.ac) == (2.0, -1.0, 0.0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
