@@ -1,68 +1,18 @@
-"""Cell parsers: amounts, numbers and dates from spreadsheet text.
+"""Rules and constants of the cell parsers.
 
-All of them are JVM expressions (regular expressions, ``try_cast``,
-``try_make_timestamp_ntz``) so they stay inside whole-stage code generation.
+The parsers themselves are SQL expressions in
+:mod:`salesframe.functions.sqltext`, so the whole row projection is built
+with one JVM call per column; this module holds the values they share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from salesframe.functions.text import strip_ws
-
 # Exact decimal representation of a parsed amount: 20 integer digits cover
 # the accepted range (below 10^15) and 18 fractional digits keep sub-paisa
 # precision for the relation checks.
 EXACT = "decimal(38,18)"
 LIMIT = 10 ** 15  # amounts must stay strictly below it in absolute value
 
-# A plain decimal number: sign, digits, optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
-def signed_text(col: Column) -> Column:
-    """Amount text stripped, without commas, with (x) written as -x."""
-    text = F.regexp_replace(strip_ws(col), ",", "")
-    inner = F.regexp_extract(text, r"(?s)^\((.*)\)$", 1)
-    return F.when(text.rlike(r"(?s)^\(.*\)$"), F.concat(F.lit("-"), inner)).otherwise(text)
-
-
-def signed_from_stripped(stripped: Column) -> Column:
-    """signed_text for a cell that is already stripped of white space."""
-    text = F.regexp_replace(stripped, ",", "")
-    return F.when(text.rlike(r"(?s)^\(.*\)$"),
-                  F.concat(F.lit("-"), F.regexp_extract(text, r"(?s)^\((.*)\)$", 1))).otherwise(text)
-
-
-def exact_from_signed(text: Column) -> Column:
-    """Exact decimal of signed amount text, null unless it is a plain
-    decimal number strictly inside (-10^15, 10^15)."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(EXACT))
-    return F.when(F.abs(value) < F.lit(LIMIT).cast(EXACT), value)
-
-
-def exact_amount(col: Column) -> Column:
-    """Exact decimal value of an amount or number cell, or null.
-
-    Null when the cell is null or blank, when the text (stripped, commas
-    removed, surrounding parentheses turned into a leading minus) is not a
-    plain decimal number, or when the value is not strictly inside
-    (-10^15, 10^15).
-    """
-    return exact_from_signed(signed_text(col))
-
-
-def to_paise(exact: Column) -> Column:
-    """Exact rupees -> integer paise, rounding half away from zero."""
-    return F.round(exact * F.lit(100), 0).cast("bigint")
-
-
-def to_double(col: Column, exact: Column) -> Column:
-    """The double nearest to a valid numeric cell; null when it is invalid."""
-    return F.when(exact.isNotNull(), signed_text(col).try_cast("double"))
-
-
 # Spreadsheet day numbers count days after 1899-12-30.
 SERIAL_EPOCH = "1899-12-30 00:00:00"
 
@@ -82,28 +32,3 @@ DATE_FORMS = [
     (f"^{_D}/{_M}/{_Y}$", "d/M/yyyy"),
     (f"^{_Y}-{_M}-{_D} {_T}$", "yyyy-M-d H:m:s"),
 ]
-
-
-def parse_stripped_date(text: Column) -> Column:
-    """Timestamp of an already stripped date cell, or null.
-
-    A whole number n with 1 < n < 100000 is a spreadsheet day number
-    (1899-12-30 plus n days); otherwise the first matching text form wins.
-    """
-    digits = text.rlike(r"^[0-9]+$")
-    serial = F.when(digits, text.try_cast("bigint"))
-    serial_value = F.when(
-        (serial > 1) & (serial < 100000),
-        F.timestamp_add("DAY", serial.cast("int"), F.lit(SERIAL_EPOCH).cast("timestamp_ntz")))
-    spaced = F.regexp_replace(text, r"\s+", " ")
-    forms = []
-    for pattern, layout in DATE_FORMS:
-        source = spaced if " " in layout else text
-        forms.append(F.when(source.rlike(pattern),
-                            F.try_to_timestamp(source, F.lit(layout)).cast("timestamp_ntz")))
-    return F.when(digits, serial_value).otherwise(F.coalesce(*forms))
-
-
-def parse_date(col: Column) -> Column:
-    """Timestamp (no time zone) of a date cell, or null."""
-    return parse_stripped_date(strip_ws(col))

@@ -80,3 +80,20 @@ def test_processed_identity(case):
     facts = run.manifest.where("processed is not null").select(
         F.sum("processed").alias("p"), F.sum("rejected").alias("r"), F.sum("rows").alias("k")).first()
     assert facts.p - facts.r == facts.k
+
+
+def test_cell_queries_match_the_model(spark, odd_dir):
+    from model import amount, date, paise
+    from salesframe.operators import cells
+    from salesframe.sources.tables import WorkbookTables
+    run = run_ingest(spark, odd_dir)
+    rows = WorkbookTables.read(spark, odd_dir).rows
+    for r in cells.amount_cells(rows, run.admission).collect():
+        assert r.paise == paise(amount(r.text)), (r.field, r.text)
+    for r in cells.number_cells(rows, run.admission).collect():
+        want = amount(r.text)
+        assert r.value == (None if want is None else float(want)), (r.field, r.text)
+    for r in cells.date_cells(rows, run.admission).collect():
+        assert r.value == date(r.text), (r.field, r.text)
+    fields = {r.field for r in cells.amount_cells(rows, run.admission).select("field").distinct().collect()}
+    assert fields <= {"gross", "net", "discount_source", "cgst", "sgst", "igst", "utgst", "gross_tax"}
