@@ -48,13 +48,19 @@ def file_manifest(files: DataFrame, admission: DataFrame, parsed: DataFrame) ->
     unless some sheet was imported.
     """
     imported = F.col("status") == "Imported"
+    # Reasons are only needed (and only listed) when no sheet is imported.
     sheet_facts = admission.groupBy("file_id").agg(
         F.count_if(imported).cast("int").alias("imported_sheets"),
         F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.struct("sheet_index", "sheet_name", "reason"))),
+            F.array_sort(F.collect_list(F.when(~imported, F.struct("sheet_index", "sheet_name", "reason")))),
             lambda s: F.concat(s["sheet_name"], F.lit(": "), s["reason"])), "; ").alias("sheet_reasons"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(imported, F.col("fields")))))).alias("fields"),
     )
+    # Fields are de-duplicated per file before collecting, so the list is
+    # bounded by the distinct fields, not by the number of sheets.
+    file_fields = (admission.where(imported).select("file_id", F.explode("fields").alias("field"))
+                   .distinct().groupBy("file_id")
+                   .agg(F.array_sort(F.collect_list("field")).alias("fields")))
+    sheet_facts = sheet_facts.join(file_fields, "file_id", "left")
     counts = parsed.groupBy("file_id").agg(
         F.count("*").alias("processed"), F.count_if("rejected").alias("rejected"))
     base = (files.select("file_id", "file_name")
