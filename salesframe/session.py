@@ -47,17 +47,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers.
 
     The few pandas helpers are pickled by reference, so workers must be
-    able to import the package: it is zipped once per application into the
-    shared working folder and added with ``addPyFile`` (what ``--py-files``
-    does at submit time).
+    able to import the package: it is zipped once per application on the driver,
+    whose file server hands it to the workers (``addPyFile``, as
+    ``--py-files`` does at submit time).
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_dir(spark), f"pyfiles-{uuid.uuid4().hex[:12]}")
-    os.makedirs(target)
-    archive = shutil.make_archive(os.path.join(target, "salesframe"), "zip",
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="salesframe-py-"), "salesframe"), "zip",
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
