@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +41,27 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> list[Column
 
 
 KEY = ["key_id", "key_text"]
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Bring rows with equal ``columns`` together, sorted by them, for work that
+    is heavy for its bytes: small partitions are not merged into fewer tasks."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *columns).sortWithinPartitions(*columns)
+
+
+def runs(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.DataFrame]:
+    """Groups of two or more rows of a partition sorted by ``key``, also those cut by a batch's end."""
+    rest = None
+    for batch in batches:
+        if rest is not None:
+            batch = pd.concat([rest, batch], ignore_index=True)
+        values = batch[key].to_numpy()
+        cuts = np.flatnonzero((values[1:] != values[:-1]).any(1)) + 1
+        starts = [0, *cuts.tolist()]
+        for start, end in zip(starts, starts[1:]):
+            if end - start > 1:
+                yield batch.iloc[start:end]
+        rest = batch.iloc[starts[-1]:]
+    if rest is not None and len(rest) > 1:
+        yield rest

@@ -8,6 +8,7 @@ of the longest chain, and no component is ever gathered in one task.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         later = result.select(F.col("node").alias("root"), F.col("root").alias("final"))
         result = rounds.pop().join(later, "root", "left").select("node", F.coalesce("final", "root").alias("root"))
     return result
+
+
+def spanning_links(n: int, pairs: np.ndarray) -> list[tuple[int, int]]:
+    """At most n - 1 links (node, root) that connect what ``pairs`` connect."""
+    root = np.arange(n)
+    while len(pairs):
+        a, b = root[pairs[:, 0]], root[pairs[:, 1]]
+        apart = a != b
+        pairs = pairs[apart]
+        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (root[root] != root).any():
+            root = root[root]
+    return [(i, int(r)) for i, r in enumerate(root) if i != r]
