@@ -35,9 +35,8 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> list[Column
     Rows with equal id and equal text share a key, which is harmless: every
     decision taken for one of them holds for the other.
     """
-    identity = F.col(id_column).cast("string")
-    return [F.coalesce(F.xxhash64(identity), F.lit(0)).alias("key_id"),
-            F.xxhash64(identity, F.col(text_column)).alias("key_text")]
+    return [F.coalesce(F.col(id_column).try_cast("bigint"), F.lit(0)).alias("key_id"),
+            F.xxhash64(F.col(id_column).cast("string"), F.col(text_column)).alias("key_text")]
 
 
 KEY = ["key_id", "key_text"]

@@ -130,7 +130,7 @@ def near_line_links(lines: DataFrame, documents: DataFrame, similarity: float =
     alike = members.groupBy("band", "count").agg(F.bit_xor("line").alias("lines"), F.min("line").alias("least")) \
         .groupBy("count", "lines", "least").agg(F.min("band").alias("band"))
     wanted = members.select("line").distinct().join(lines.select("line", "first"), "line") \
-        .groupBy(F.coalesce(F.xxhash64(F.col("first.doc_id").cast("string")), F.lit(0)).alias("key_id"),
+        .groupBy(F.coalesce("first.doc_id", F.lit(0)).alias("key_id"),
                  F.col("first.key_text").alias("key_text")) \
         .agg(F.collect_list(F.struct("line", "first.line_no")).alias("wanted"))
     texts = documents.select(*row_key(), "text").join(wanted, KEY).select(F.split("text", "\n").alias("texts"), "wanted") \
@@ -171,7 +171,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     linked = written(linked, "linked-lines")
     stays = linked.join(linked.groupBy("root").agg(F.min("first").alias("stays")), "root").select("line", "stays")
     return signed.select("doc_id", "key_text", "line_no", "line").join(stays, "line").where(_place() != F.col("stays")) \
-        .groupBy(F.coalesce(F.xxhash64(F.col("doc_id").cast("string")), F.lit(0)).alias("key_id"), "key_text") \
+        .groupBy(F.coalesce("doc_id", F.lit(0)).alias("key_id"), "key_text") \
         .agg(F.collect_set("line_no").alias("gone"))
 
 
