@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from salesframe.session import new_run_dir, ship_package
 
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_corpus(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """One table of the corpus folder; the package is shipped to the workers."""
     ship_package(spark)
@@ -23,10 +26,18 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage with a copy that outlives executors, and gives the
     planner the real size of the table, so that it broadcasts small ones only.
+    The shuffle files behind it are dropped at once rather than when the driver
+    happens to collect its garbage.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_key(id_column: str = "doc_id", text_column: str = "text") -> list[Column]:

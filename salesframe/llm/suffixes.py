@@ -134,7 +134,7 @@ def repeated_windows(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     windows = written(documents.join(unlike, "doc")
                       .mapInPandas(single, "doc bigint, start int, known boolean, window bigint"), "single-windows")
     more = _repeated(windows, "window").where("not known").select("doc", "start", F.lit(1).alias("windows"))
-    return equal.unionByName(more)
+    return written(equal.unionByName(more), "repeated-windows")
 
 
 def merged(starts: np.ndarray, windows: np.ndarray, length: int = LENGTH) -> list[tuple[int, int]]:
