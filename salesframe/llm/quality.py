@@ -71,9 +71,11 @@ def _measured(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         "*",
         """case when size(words) < 3 then array() else sort_array(transform(sequence(0, size(words) - 3),
            i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) as window, i as at))) end as windows""")
+    # The id adds nothing, but a filter on the verdict then stays above this
+    # projection; pushed below, it would build the arrays anew for every element.
     counts = windows.selectExpr(
         *names,
-        "cast(size(words) as bigint) as n_words",
+        "size(words) + shiftright(monotonically_increasing_id(), 63) as n_words",
         "cast(length(array_join(words, '')) as bigint) as word_chars",
         "cast(regexp_count(coalesce(text, ''), '[#*$%&|<>]') as bigint) as n_symbols",
         "cast(size(lines) - size(array_distinct(lines)) as bigint) as n_dup_lines",
