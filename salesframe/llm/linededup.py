@@ -102,6 +102,9 @@ def shingle_set(line: str) -> set[str]:
 def similar_links(lines: list[str], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
     """Links that connect all lines of at least this Jaccard similarity, one fewer than lines at most."""
     sets = [shingle_set(line) for line in lines]
+    if len(sets) == 2:  # most groups, not worth a matrix
+        common = len(sets[0] & sets[1])
+        return [(1, 0)] if common >= similarity * (len(sets[0]) + len(sets[1]) - common) else []
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     owner = np.repeat(np.arange(len(lines)), sizes)
     codes, _ = pd.factorize(np.array([s for own in sets for s in own], object))
