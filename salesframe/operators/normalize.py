@@ -16,7 +16,6 @@ from salesframe.functions.derived import (
     calendar_columns, discount_cost, interval_columns, strict_tax)
 from salesframe.functions import sqltext as sql
 from salesframe.functions.text import clean_text
-from salesframe.session import broadcast_if_small
 from salesframe.schema import (
     DATE, FIELD_KINDS, FIELDS, MONEY, NUMBER, REQUIRED, SALES_COLUMNS, TEXT)
 
@@ -39,8 +38,8 @@ def imported_rows(rows: DataFrame, admission: DataFrame, with_layout: bool = Fal
     """Non-blank rows of imported sheets joined with their sheet facts.
 
     The sheet side has one narrow row per imported sheet (ids, name, the
-    struct of field positions, the unknown-heading positions).  It is
-    broadcast when its counted size is small, so the raw rows are never
+    struct of field positions, the unknown-heading positions).  Spark
+    broadcasts it when its measured size is small, so the raw rows are not
     shuffled; beyond that the join shuffles on sheet_id and adaptive
     execution splits a hot sheet across tasks.
     """
@@ -48,12 +47,7 @@ def imported_rows(rows: DataFrame, admission: DataFrame, with_layout: bool = Fal
     if with_layout:
         columns.append("layout")
     imported = admission.where(F.col("status") == "Imported").select(*columns)
-    return non_blank(rows).join(broadcast_if_small(imported, SHEET_ROW_BYTES), "sheet_id")
-
-
-# Generous size of one imported-sheet row on the join's small side: ids and
-# name, 57 positions, and the unknown-heading positions.
-SHEET_ROW_BYTES = 2048
+    return non_blank(rows).join(imported, "sheet_id")
 
 
 def stripped_column(field: str) -> str:

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesframe.operators.normalize import parsed_rows, sales_columns
 from salesframe.session import configure, new_run_dir
@@ -104,9 +105,10 @@ class IngestRun:
     spark: SparkSession
     path: str
     tables: WorkbookTables
+    schemas: dict[str, StructType]
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.path, name))
+        return self.spark.read.schema(self.schemas[name]).parquet(os.path.join(self.path, name))
 
     @property
     def admission(self) -> DataFrame:
@@ -152,13 +154,17 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     configure(spark)
     out = out_dir or new_run_dir(spark, "ingest")
     tables = WorkbookTables.read(spark, source_dir)
+    schemas: dict[str, StructType] = {}
 
     def write(df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
+        # Read back with the declared schema: a table without rows has no file
+        # to infer it from, and partition values would lose their type.
+        schemas[name] = df.schema
         writer = df.write.mode("errorifexists")
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(os.path.join(out, name))
-        return spark.read.parquet(os.path.join(out, name))
+        return spark.read.schema(df.schema).parquet(os.path.join(out, name))
 
     status = write(sheet_status(tables.sheets, tables.vocabulary), "sheet_status")
     parsed = write(parsed_rows(tables.rows, status), "parsed", "file_id")
@@ -170,7 +176,7 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     write(quality_report(issues, registry, sales), "quality_report")
     write(manifest, "manifest")
     manifest.unpersist()
-    return IngestRun(spark, out, tables)
+    return IngestRun(spark, out, tables, schemas)
 
 
 _RUNS: dict[tuple[str, str], IngestRun] = {}

@@ -1,7 +1,8 @@
 """Builders of small raw workbook tables for tests.
 
-All workbooks here are made up for the tests: a two-row transaction sheet
-with known totals (gross 200, net 160, GST 8) and its variants.
+All workbooks are made up for the tests: two invoice lines, one sold within a
+state and one across states, with totals that are easy to check by hand (gross
+610, net 524, GST 68.32).
 """
 
 from __future__ import annotations
@@ -14,26 +15,29 @@ import pyarrow.parquet as pq
 
 from salesframe.sources.tables import SCHEMAS
 
-HEADINGS = [
-    "Invoice Date", "Invoice Number", "Payer", "Material", "Quantity", "Sale Value", "Net Amount",
-    "Mat Brand", "Mat Therapy", "Plant", "Payer Name", "Rate Before Discount", "Rate After Discount",
-    "Discount Value", "CGST Amount", "SGST Amount", "IGST Amount(INR)", "UTGST Amount",
-    "CGST Rate", "SGST RATE", "IGST RATE", "UTGST RATE", "Expiry Date", "Mfg. Date",
-    "Sales order date", "Delivery Date", "P.O date", "LR Date",
+# Column by column: heading, value of the local line, value of the distant one.
+# {y} is the year of the sheet, {z} the next one.
+COLUMNS = [
+    ("Payer", "0007", "0031"), ("Payer Name", "Corner Pharmacy", "Hill Clinic"), ("Plant", "North", "South"),
+    ("Invoice Number", "INV-70", "INV-71"), ("Invoice Date", "07-06-{y}", "19-06-{y}"),
+    ("Material", "MAT-5", "MAT-6"), ("Mat Brand", "{brand}", "Zelora"), ("Mat Therapy", "Pain", "Skin"),
+    ("Quantity", "5", "3"), ("Rate Before Discount", "50", "120"), ("Rate After Discount", "40", "108"),
+    ("Sale Value", "250.00", "360.00"), ("Discount Value", "-50", "-36"), ("Net Amount", "200.00", "324.00"),
+    ("CGST RATE", "2.5", "0"), ("CGST Amount", "5", "0"), ("SGST RATE", "2.5", "0"), ("SGST Amount", "5", "0"),
+    ("IGST RATE", "0", "18"), ("IGST Amount(INR)", "0", "58.32"), ("UTGST RATE", "0", "0"), ("UTGST Amount", "0", "0"),
+    ("P.O date", "01-06-{y}", "15-06-{y}"), ("Sales order date", "03-06-{y}", "16-06-{y}"),
+    ("LR Date", "08-06-{y}", "20-06-{y}"), ("Delivery Date", "09-06-{y}", "24-06-{y}"),
+    ("Mfg. Date", "01-02-{y}", "01-03-{y}"), ("Expiry Date", "07-06-{z}", "01-03-{z}"),
 ]
+HEADINGS = [heading for heading, _, _ in COLUMNS]
+# Columns of a workbook that carries only what every sheet needs.
+BASIC = [HEADINGS.index(h) for h in ("Payer", "Invoice Number", "Invoice Date", "Material", "Quantity", "Sale Value",
+                                     "Net Amount", "Mat Brand", "Mat Therapy", "Plant", "Payer Name")]
 
 
-def golden_rows(year: int, brand: str = "Alpha") -> list[list[str]]:
-    """The two made-up transaction rows of a workbook for one year."""
-    rows = []
-    for i, (day, brand_i, therapy) in enumerate([("01", brand, "Cardio"), ("02", "Beta", "Neuro")]):
-        rows.append([
-            f"{day}-04-{year}", f"I{i}", f"C{i}", f"M{i}", "2", "100.00", "80.00", brand_i, therapy,
-            f"P{i}", f"Customer {i}", "50", "40", "-20", "2", "2", "0", "0", "2.5", "2.5", "0", "0",
-            f"01-04-{year + 1}", f"01-01-{year}", f"01-04-{year}", f"02-04-{year}", f"01-04-{year}",
-            f"02-04-{year}",
-        ])
-    return rows
+def golden_rows(year: int, brand: str = "Amvira") -> list[list[str]]:
+    """The two made-up invoice lines of a workbook for one year."""
+    return [[line[i].format(y=year, z=year + 1, brand=brand) for line in COLUMNS] for i in (1, 2)]
 
 
 def _write(folder: str, name: str, rows: list[dict]) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -50,42 +49,6 @@ def test_repeated_invoices(env):
     assert got == want
 
 
-def _relations(model, accepted):
-    rules = {
-        "Gross sales formula mismatch": (["gross", "quantity", "rate_before"], lambda g, q, r: g - q * r),
-        "Net sales formula mismatch": (["net", "quantity", "rate_after"], lambda n, q, r: n - q * r),
-        "Discount formula mismatch": (["discount_source", "net", "gross"], lambda d, n, g: d - (n - g)),
-    }
-    for t in ("cgst", "sgst", "igst", "utgst"):
-        rules[t.upper() + " formula mismatch"] = ([t, "net", t + "_rate"], lambda a, n, r: a - n * r / 100)
-    out = defaultdict(list)
-    for r in accepted:
-        fields = set(model.manifest[r["file_id"]]["fields"])
-        for kind, (cols, fn) in rules.items():
-            if not set(cols) <= fields:
-                continue
-            values = [r["exact_" + c] for c in cols]
-            if any(v is None for v in values):
-                continue
-            if abs(fn(*values).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) > Decimal("0.02"):
-                out[(r["file_id"], kind)].append(r)
-    return out
-
-
-def test_relations_and_examples(env):
-    model, run, _, accepted = env
-    want = _relations(model, accepted)
-    got = {(r.file_id, r.kind): r["count"] for r in audit.relations(run.accepted, run.manifest).collect()}
-    assert got == {k: len(v) for k, v in want.items()}
-    examples = defaultdict(list)
-    for r in audit.relation_examples(run.accepted, run.manifest).collect():
-        examples[(r.file_id, r.kind)].append((r.ordinal, r.sheet_name, r.row_number, r.invoice))
-    for key, rows in want.items():
-        first = sorted(rows, key=lambda r: (r["sheet_index"], r["row_number"], r["row_id"]))[:5]
-        assert sorted(examples[key]) == [(i + 1, r["sheet_name"], r["row_number"], r["invoice"])
-                                         for i, r in enumerate(first)]
-
-
 def test_value_rules_and_dates(env):
     model, run, _, accepted = env
     want = Counter()

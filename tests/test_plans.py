@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from salesframe.operators import kpis, normalize
 from salesframe.plans.ingest import run_ingest
-from salesframe.session import broadcast_if_small
 from salesframe.sources.tables import WorkbookTables
 
 
@@ -36,7 +35,6 @@ def test_small_sheet_side_is_broadcast(spark, small_dir, run):
 def test_large_side_falls_back_to_a_shuffle_join(spark, small_dir, run):
     tables = WorkbookTables.read(spark, small_dir)
     imported = run.admission.where("status = 'Imported'")
-    assert broadcast_if_small(imported, 1, limit=0) is imported
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
