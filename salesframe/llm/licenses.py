@@ -51,14 +51,13 @@ def matched_statements(statements: DataFrame, similarity: float = SIMILARITY) ->
         return df.select(*columns, F.explode(found).alias("term")).groupBy(*columns, "term").agg(F.count("*").alias("times"))
 
     counted = written(terms(statements, "id", "copies"), "statement-terms")
-    total = statements.select(F.coalesce(F.sum("copies"), F.lit(0)).alias("total"))
+    total = statements.agg(F.sum("copies")).first()[0] or 0
     seen = counted.groupBy("term").agg(F.sum("copies").alias("copies"))
     model = terms(templates, "license", "statement").withColumnRenamed("statement", "template")
-    # One row of totals; the templates are a constant of this module.
-    idf = F.log((F.lit(1) + F.col("total")) / (F.lit(1) + F.coalesce("copies", F.lit(0)))) + 1
-    weights = counted.join(seen.crossJoin(F.broadcast(total)).select("term", idf.alias("idf")), "term") \
+    idf = F.log(F.lit(1 + total) / (F.lit(1) + F.coalesce("copies", F.lit(0)))) + 1
+    weights = counted.join(seen.select("term", idf.alias("idf")), "term") \
         .select("id", "term", (F.col("times") * F.col("idf")).alias("weight"))
-    model = model.join(F.broadcast(total)).join(seen, "term", "left") \
+    model = model.join(seen, "term", "left") \
         .select("license", "template", "term", (F.col("times") * idf).alias("model_weight"))
     norm = F.sqrt(F.sum(F.col("model_weight") * F.col("model_weight")).over(Window.partitionBy("license", "template")))
     model = written(model.withColumn("model_weight", F.col("model_weight") / norm), "license-templates")

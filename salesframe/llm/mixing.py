@@ -72,8 +72,8 @@ def _fill(nodes: DataFrame, parents: list[str]) -> DataFrame:
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``budget`` (double) to the leaves (domain, lang, source, tokens)."""
     capacity = F.sum("tokens").cast("double") * mixture.max_epochs
-    total = leaves.select((F.sum("tokens") * mixture.budget_share).alias("share"))
-    nodes = leaves.groupBy("domain").agg(capacity.alias("capacity")).crossJoin(F.broadcast(total))  # one row
+    total = (leaves.agg(F.sum("tokens")).first()[0] or 0) * mixture.budget_share
+    nodes = leaves.groupBy("domain").agg(capacity.alias("capacity")).withColumn("share", F.lit(float(total)))
     for depth in range(len(LEVELS)):
         parents = LEVELS[:depth]
         if depth:
