@@ -38,7 +38,7 @@ DATE_ORDER = "Date sequence anomaly"
 EXPIRY_BEFORE_MFG = "Expiry before manufacture"
 MASTER_CONFLICT = "Material Master Conflict"
 
-# Relation rules: kind -> (fields the workbook must carry, residual).
+# The taxes that have a rate of their own.
 TAX_PARTS = ["cgst", "sgst", "igst", "utgst"]
 
 
@@ -46,28 +46,51 @@ def _exact(field: str) -> Column:
     return F.col(exact_column(field))
 
 
+# Amounts have at most 15 digits before the point and 18 after it.
+AMOUNT = "decimal(33,18)"
+
+
+def _off_by(stated: Column, factor: Column, other: Column, limit: str) -> Column:
+    """True where stated - factor * other is at least ``limit`` away from zero, exactly.
+
+    A decimal product of two amounts has more digits than Spark keeps, so whole
+    and fractional parts are multiplied on their own: each of these products
+    fits its type.  A difference beyond the types used is far above any limit.
+    """
+    def parts(amount: Column) -> tuple[Column, Column]:
+        whole = amount.cast("decimal(16,0)")
+        return whole, (amount.cast(AMOUNT) - whole).cast("decimal(18,18)")
+
+    (whole, part), (other_whole, other_part) = parts(factor), parts(other)
+    left = (stated.try_cast("decimal(35,18)") - (whole * other_whole).try_cast("decimal(35,18)")
+            - whole * other_part - part * other_whole)
+    residual = left.try_cast("decimal(37,36)") - part * other_part
+    return F.coalesce(F.abs(residual) >= F.lit(limit).cast("decimal(4,3)"), F.lit(True))
+
+
 def relation_rules() -> dict[str, tuple[list[str], Column]]:
-    """The seven money relations with their residual, scaled to paise.
+    """The seven money relations: the fields each needs and whether a row breaks it.
 
-    A row breaks a rule when its residual, rounded half away from zero to
-    the paisa, exceeds two paise in absolute value; residuals are kept in
-    paise (times 100) so the tax rules never divide.
+    A row breaks a rule when its residual, rounded half away from zero to the
+    paisa, exceeds two paise, that is from 0.025 on.  The tax rules compare a
+    hundredfold, so they never divide.
     """
+    discount = _exact("discount_source").cast(AMOUNT) - (_exact("net").cast(AMOUNT) - _exact("gross").cast(AMOUNT))
     rules = {
         "Gross sales formula mismatch": (
             ["gross", "quantity", "rate_before"],
-            (_exact("gross") - _exact("quantity") * _exact("rate_before")) * F.lit(100)),
+            _off_by(_exact("gross"), _exact("quantity"), _exact("rate_before"), "0.025")),
         "Net sales formula mismatch": (
             ["net", "quantity", "rate_after"],
-            (_exact("net") - _exact("quantity") * _exact("rate_after")) * F.lit(100)),
+            _off_by(_exact("net"), _exact("quantity"), _exact("rate_after"), "0.025")),
         "Discount formula mismatch": (
             ["discount_source", "net", "gross"],
-            (_exact("discount_source") - (_exact("net") - _exact("gross"))) * F.lit(100)),
+            F.abs(discount) >= F.lit("0.025").cast("decimal(4,3)")),
     }
     for tax in TAX_PARTS:
         rules[f"{tax.upper()} formula mismatch"] = (
             [tax, "net", f"{tax}_rate"],
-            _exact(tax) * F.lit(100) - _exact("net") * _exact(f"{tax}_rate"))
+            _off_by(_exact(tax).cast(AMOUNT) * F.lit(100), _exact("net"), _exact(f"{tax}_rate"), "2.5"))
     return rules
 
 
@@ -139,12 +162,12 @@ def duplicate_counts(accepted: DataFrame) -> DataFrame:
             .transform(_issues))
 
 
-def _broken(rule_fields: list[str], residual: Column) -> Column:
-    """True when every operand is known and the residual exceeds 2 paise."""
+def _broken(rule_fields: list[str], off: Column) -> Column:
+    """True when every operand is known and the relation is off."""
     known = F.lit(True)
     for f in rule_fields:
         known = known & _exact(f).isNotNull()
-    return known & (F.abs(F.round(residual, 0)) > 2)
+    return known & off
 
 
 def with_fields(accepted: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -158,11 +181,11 @@ def relation_flags(accepted: DataFrame, manifest: DataFrame) -> DataFrame:
     """
     rules = relation_rules()
     flags = []
-    for i, (kind, (rule_fields, residual)) in enumerate(rules.items()):
+    for i, (kind, (rule_fields, off)) in enumerate(rules.items()):
         applies = F.lit(True)
         for f in rule_fields:
             applies = applies & _has(f)
-        flags.append((applies & _broken(rule_fields, residual)).alias(f"r{i}"))
+        flags.append((applies & _broken(rule_fields, off)).alias(f"r{i}"))
     return with_fields(accepted, manifest).select("*", *flags)
 
 
@@ -220,11 +243,11 @@ def repeated_invoice_counters() -> list[Counter]:
 def relation_counters() -> list[Counter]:
     """Accepted rows breaking each money relation (needs the file's fields)."""
     counters = []
-    for kind, (rule_fields, residual) in relation_rules().items():
+    for kind, (rule_fields, off) in relation_rules().items():
         applies = F.lit(True)
         for f in rule_fields:
             applies = applies & _has(f)
-        counters.append(Counter(kind, None, F.count_if(is_accepted() & applies & _broken(rule_fields, residual))))
+        counters.append(Counter(kind, None, F.count_if(is_accepted() & applies & _broken(rule_fields, off))))
     return counters
 
 

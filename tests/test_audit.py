@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from model import Model
 from salesframe.operators import audit
@@ -162,3 +164,17 @@ def test_one_pass_issues_equal_the_separate_rules(env):
              audit.source_year(run.accepted), audit.date_order(run.accepted)]
     separate = sorted(tuple(r) for p in parts for r in p.collect())
     assert combined == separate
+
+
+def test_relations_are_exact(spark):
+    # Stated amount, quantity, rate and whether they disagree by 0.025 or more.
+    examples = [("0.1", "0.0001", "750.000004", False),  # 0.0249999996
+                ("0.1", "0.0001", "750", True),
+                ("-0.1", "-0.0001", "750", True),
+                ("999999999999999", "999999999999999", "999999999999999", True),
+                ("12.5", "2.5", "5", False)]
+    rows = [(*map(Decimal, e[:3]), e[3]) for e in examples]
+    df = spark.createDataFrame(rows, "exact_gross decimal(38,18), exact_quantity decimal(38,18), "
+                                     "exact_rate_before decimal(38,18), off boolean")
+    _, off = audit.relation_rules()["Gross sales formula mismatch"]
+    assert df.where(off != F.col("off")).count() == 0
