@@ -60,18 +60,24 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(tasks, *columns).sortWithinPartitions(*columns)
 
 
-def runs(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.DataFrame]:
-    """Groups of two or more rows of a partition sorted by ``key``, also those cut by a batch's end."""
+def runs(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[dict[str, np.ndarray]]:
+    """Groups of two or more rows of a partition sorted by ``key``, also those cut by a batch's end.
+
+    A group is given as its columns: slices of arrays, which cost far less than
+    slices of a data frame where groups are many and small.
+    """
     rest = None
     for batch in batches:
+        if not len(batch):
+            continue
+        columns = {name: batch[name].to_numpy() for name in batch}
         if rest is not None:
-            batch = pd.concat([rest, batch], ignore_index=True)
-        values = batch[key].to_numpy()
-        cuts = np.flatnonzero((values[1:] != values[:-1]).any(1)) + 1
-        starts = [0, *cuts.tolist()]
+            columns = {name: np.concatenate([rest[name], column]) for name, column in columns.items()}
+        changes = [columns[k][1:] != columns[k][:-1] for k in key]
+        starts = [0, *(np.flatnonzero(np.logical_or.reduce(changes)) + 1).tolist()]
         for start, end in zip(starts, starts[1:]):
             if end - start > 1:
-                yield batch.iloc[start:end]
-        rest = batch.iloc[starts[-1]:]
-    if rest is not None and len(rest) > 1:
+                yield {name: column[start:end] for name, column in columns.items()}
+        rest = {name: column[starts[-1]:] for name, column in columns.items()}
+    if rest is not None and len(rest[key[0]]) > 1:
         yield rest

@@ -26,6 +26,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 6, 3
 # Lines of one band value that are compared within a task.
 BLOCK = 1024
+# Lines that are compared pair by pair rather than as a matrix.
+FEW = 12
 # Shingles whose intersections are counted at once.
 COLUMNS = 1 << 14
 # Characters that are hashed at once.
@@ -99,12 +101,21 @@ def shingle_set(line: str) -> set[str]:
     return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
 
+def alike(one: set[str], other: set[str], similarity: float) -> bool:
+    """Whether two sets have at least this Jaccard similarity."""
+    if min(len(one), len(other)) < similarity * max(len(one), len(other)):
+        return False
+    common = len(one & other)
+    return common >= similarity * (len(one) + len(other) - common)
+
+
 def similar_links(lines: list[str], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
     """Links that connect all lines of at least this Jaccard similarity, one fewer than lines at most."""
     sets = [shingle_set(line) for line in lines]
-    if len(sets) == 2:  # most groups, not worth a matrix
-        common = len(sets[0] & sets[1])
-        return [(1, 0)] if common >= similarity * (len(sets[0]) + len(sets[1]) - common) else []
+    if len(sets) <= FEW:  # most groups, not worth a matrix
+        near = [(i, j) for j, one in enumerate(sets) for i, other in enumerate(sets[:j])
+                if alike(one, other, similarity)]
+        return spanning_links(len(sets), np.array(near)) if near else []
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     owner = np.repeat(np.arange(len(lines)), sizes)
     codes, _ = pd.factorize(np.array([s for own in sets for s in own], object))
@@ -149,7 +160,7 @@ def near_line_links(lines: DataFrame, documents: DataFrame, similarity: float =
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in runs(batches, group):
             ids = found["line"].tolist()
-            if links := similar_links(found["text"].str.strip().tolist(), similarity):
+            if links := similar_links([text.strip() for text in found["text"]], similarity):
                 yield pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"])
 
     return grouped.mapInPandas(link, "a bigint, b bigint")

@@ -111,8 +111,8 @@ def near_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in runs(batches, [*key, "low", "high"]):
-            values = group["fingerprint"].to_numpy()
-            pairs = links_within(values.view(np.uint64), int(group["part"].iat[0]) // 2, max_distance)
+            values = group["fingerprint"]
+            pairs = links_within(values.view(np.uint64), int(group["part"][0]) // 2, max_distance)
             if len(pairs):
                 yield pd.DataFrame([(values[i], values[j]) for i, j in spanning_links(len(values), pairs)],
                                    columns=["a", "b"])
