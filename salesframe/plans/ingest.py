@@ -179,12 +179,15 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     return IngestRun(spark, out, tables, schemas)
 
 
-_RUNS: dict[tuple[str, str], IngestRun] = {}
+_RUNS: dict[tuple, IngestRun] = {}
 
 
 def open_ingest(spark: SparkSession, source_dir: str) -> IngestRun:
-    """The ingest run of ``source_dir`` for this application, run once."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    """The ingest run of ``source_dir`` for this application, repeated only when its input files change."""
+    tables = WorkbookTables.read(spark, source_dir)
+    inputs = [file for table in (tables.files, tables.sheets, tables.rows, tables.actions, tables.vocabulary)
+              for file in sorted(table.inputFiles())]
+    key = (spark.sparkContext.applicationId, *inputs)
     run = _RUNS.get(key)
     if run is None:
         run = run_ingest(spark, source_dir)
