@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesframe.operators import kpis, normalize
+from salesframe.plans import pages
 from salesframe.plans.ingest import run_ingest
 from salesframe.sources.tables import WorkbookTables
 
@@ -44,3 +45,11 @@ def test_large_side_falls_back_to_a_shuffle_join(spark, small_dir, run):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_snapshot_holds_pages_and_metadata(spark, run):
+    written = {(r.page, r.table): r.path for r in pages.snapshot(run.sales).collect()}
+    coverage = spark.read.parquet(written["metadata", "coverage"]).first()
+    assert coverage.rows == run.sales.count()
+    assert {t for p, t in written if p == "metadata"} == {"coverage", "options", "partial_month", "constant_fields"}
+    assert spark.read.parquet(written["overview", "kpis"]).first().rows == coverage.rows
