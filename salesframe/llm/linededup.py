@@ -19,11 +19,14 @@ from salesframe.llm.common import KEY, read_corpus, row_key, runs, spread, writt
 from salesframe.llm.components import connected_components, spanning_links
 from salesframe.session import ship_package
 
-SHINGLE = 12  # characters
+# Characters.  One changed character changes up to 5 shingles, so that also lines
+# of some 50 characters stay similar; longer shingles would find long lines only.
+SHINGLE = 5
 SIMILARITY = 0.8
-# Two lines at the least similarity agree in at least one of 6 bands of 3
-# minima with a probability of 98.7 %.
-BANDS, ROWS = 6, 3
+# Two lines at the least similarity agree in at least one of 11 bands of 5 minima
+# with a probability of 98.7 %.  Unrelated lines share some short shingles, which
+# bands of fewer minima would take for similarity.
+BANDS, ROWS = 11, 5
 # Lines of one band value that are compared within a task.
 BLOCK = 1024
 # Lines that are compared pair by pair rather than as a matrix.
@@ -43,8 +46,10 @@ def band_values(lines: list[str]) -> np.ndarray:
     text = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     base = np.uint32(0x01000193)
-    four = text[:-3] * base ** 3 + text[1:-2] * base ** 2 + text[2:-1] * base + text[3:]
-    shingles = (four[:-8] * base ** 8 + four[4:-4] * base ** 4 + four[8:]) if SHINGLE == 12 else None
+    shingles = text[:len(text) - SHINGLE + 1].copy()
+    for i in range(1, SHINGLE):
+        shingles *= base
+        shingles += text[i:len(text) - SHINGLE + 1 + i]
     # Drop the shingles that run over the end of a line.
     inside = np.ones(len(text), bool)
     inside[(np.cumsum(lengths)[:, None] - np.arange(1, SHINGLE)).ravel()] = False
@@ -113,9 +118,14 @@ def similar_links(lines: list[str], similarity: float = SIMILARITY) -> list[tupl
     """Links that connect all lines of at least this Jaccard similarity, one fewer than lines at most."""
     sets = [shingle_set(line) for line in lines]
     if len(sets) <= FEW:  # most groups, not worth a matrix
-        near = [(i, j) for j, one in enumerate(sets) for i, other in enumerate(sets[:j])
-                if alike(one, other, similarity)]
-        return spanning_links(len(sets), np.array(near)) if near else []
+        root = list(range(len(sets)))
+        for j, one in enumerate(sets):
+            for i, other in enumerate(sets[:j]):
+                # Lines that are connected already need no comparison.
+                if root[i] != root[j] and alike(one, other, similarity):
+                    low, high = sorted((root[i], root[j]))
+                    root = [low if r == high else r for r in root]
+        return [(i, r) for i, r in enumerate(root) if i != r]
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     owner = np.repeat(np.arange(len(lines)), sizes)
     codes, _ = pd.factorize(np.array([s for own in sets for s in own], object))

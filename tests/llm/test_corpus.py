@@ -126,6 +126,15 @@ def test_line_dedup(spark):
     assert got[6].n_chars == 3 and got[6].words == "w"
 
 
+def test_line_dedup_finds_short_lines_that_differ_in_a_word(spark):
+    # Lines made up for the test: 40 of 110 characters with another word, 40 of 60 with another character.
+    rng = random.Random(4)
+    long, short = (["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for _ in range(40)] for n in (110, 60))
+    rows = [*long, *short, *(x[:50] + "WORD" + x[54:] for x in long), *(x[:30] + "#" + x[31:] for x in short)]
+    kept = linededup.without_repeated_lines(corpus(spark, rows)).where("text <> ''").collect()
+    assert {r.doc_id for r in kept} == set(range(80))
+
+
 def test_similar_lines_match_brute_force():
     rng = random.Random(8)
     base = made_up_text(rng, 80).replace("\n", " ")
