@@ -4,7 +4,8 @@ Every node of a page's tree gets its characters per tag, adjusted for the share
 of characters and tags that are links.  The densities of a node's children are
 summed, and the node with the largest sum holds the core of the article.  The
 least density on the path from there to the body is the threshold for other
-parts of the text; the smallest subtree that holds all of them is the article.
+parts of the text; the smallest subtree that holds all of them, and the title and
+lead before them, is the article.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu",
 BLOCK = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
          "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html",
          "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+# Elements that hold an article's title or lead.
+LEAD = {"h1", "h2", "p"}
 # Open elements that a new element of the same family ends.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -153,12 +156,23 @@ def article(root: Node) -> Node:
     for named in path:
         if named.tag in ("article", "main"):
             return named
-    kept = set(map(id, path))
-    common = core
+    # Per node the lowest element of the path above it, and nodes that are links or within one.
+    place, linked, widest = {id(n): i for i, n in enumerate(path)}, set(), 0
     for node in nodes:
-        if node.density >= threshold and node.sum and id(node) not in kept:
-            common = next((up for up in _upward(node) if up in _upward(common)), root)
-    return common
+        if id(node) in place:
+            continue
+        place[id(node)] = place[id(node.parent)]
+        if node.tag == "a" or id(node.parent) in linked:
+            linked.add(id(node))
+        elif node.density >= threshold and (node.sum or node.tag in BLOCK):
+            widest = max(widest, place[id(node)])
+    # Title and lead are too short to be dense, but stand right before the text, with few links beside them.
+    for i, (inner, outer) in enumerate(zip(path, path[1:]), 1):
+        before = outer.children()[:outer.children().index(inner)]
+        added, links = outer.chars - inner.chars, outer.link_chars - inner.link_chars
+        if 2 * links < added and any(n.tag in LEAD and n.chars > 2 * n.link_chars for n in before):
+            widest = max(widest, i)
+    return path[widest]
 
 
 def block_lines(node: Node) -> Iterator[str]:

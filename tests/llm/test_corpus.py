@@ -208,6 +208,17 @@ def test_main_text():
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_with_title_and_lead_outside_the_container():
+    many = "".join(f"<p>{'Some words of the text. ' * 9}{i}</p>" for i in range(8))
+    menu = "<ul>" + "<li><a href=/>Another page</a>" * 9 + "</ul>"
+    for lead in ("Lead", "A lead that is longer than all paragraphs. " * 9):
+        page = f"<body>{menu}<div><h1>Title</h1><p>{lead}</p><div>{many}</div></div></body>"
+        lines = html_text.main_text(page).split("\n")
+        assert lines[:2] == ["Title", lead.strip()] and len(lines) == 10
+    dense = "A closing part as long as the text. " * 90
+    assert html_text.main_text(f"<body><div><div>{many}</div><p>{dense}</p></div></body>").endswith(dense.strip())
+
+
 def test_section_tokens(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS)
     rows = [*texts, "Licensed under X.\n\n\n  body | a | b\nend"]
