@@ -27,7 +27,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Elements whose content is not text of the page.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "svg", "iframe", "object", "math", "canvas", "xmp"}
 # Elements that never belong to an article's text.
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "label", "fieldset"}
+ASIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head", "label", "fieldset"}
 # Elements that start a line of their own.
 BLOCK = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
          "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html",
@@ -37,44 +37,45 @@ LEAD = {"h1", "h2", "p"}
 # Open elements that a new element of the same family ends.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
-SCOPE = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body", "td", "blockquote"}
-# Words in class, id or role that mark menus, adverts, notices and comments.
+SCOPE = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body", "td", "blockquote",
+         "form", "header"} | ASIDE - {"label"}
+# Words in class, id or role that mark menus, adverts, notices and comments, but also layouts that have them.
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|"
                     r"disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|"
                     r"respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond)(?=$|[\s_-])", re.I)
+# How many times the text of the rest a marked element must have to hold the
+# article: with a main heading, without, and for comments, which may be long.
+TITLED, UNTITLED, DISCUSSED = 1, 10, 1000
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "sum", "aside", "outweighs")
 
     def __init__(self, tag: str, parent: Node | None) -> None:
         self.tag, self.parent, self.parts = tag, parent, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
+        self.aside, self.outweighs = False, 0  # outweighs: see TITLED; 0 for elements without a mark
 
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
 
 def parse(page: str) -> Node:
-    """The page's tree without scripts, styles and the parts marked as not the article."""
+    """The page's tree without scripts, styles and the parts that are not the article."""
     root = node = Node("html", None)
-    at, skipped = 0, None  # skipped: the dropped element that is open, and how deep its like is nested
+    at, marked = 0, False
     while match := TOKEN.match(page, at):
         at = match.end()
         closing, tag, attributes, text = match.groups()
         if tag is None:
-            if text and not skipped:
+            if text:
                 node.parts.append(html.unescape(text))
             continue
         tag = tag.lower()
-        if skipped:
-            if tag == skipped[0]:
-                skipped = (tag, skipped[1] + (-1 if closing else 1))
-                skipped = skipped if skipped[1] else None
-            continue
         if tag in RAW and not closing:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -90,6 +91,8 @@ def parse(page: str) -> Node:
             elif tag == "br":
                 node.parts.append(" ")
         else:
+            if node.tag == "head":  # only elements without content or text may stand in it
+                node = node.parent
             ends = {"p"} if tag in BLOCK else ENDED_BY.get(tag, set())
             for family in (ends, ENDED_BY.get(tag, set())):
                 up = node
@@ -99,15 +102,61 @@ def parse(page: str) -> Node:
                     node = up.parent
             inside = tag == "header" and any(up.tag in ("article", "main") for up in _upward(node))
             marks = " ".join("".join(m) for m in ATTRIBUTE.findall(attributes)) if attributes else ""
-            if tag in ASIDE or tag == "header" and not inside or marks and tag not in ("html", "body", "article", "main") and MARKED.search(marks):
-                skipped = None if attributes.endswith("/") else (tag, 1)
-                continue
             child = Node(tag, node)
+            child.aside = tag in ASIDE or tag == "header" and not inside
+            if tag == "form" or marks and tag not in ("html", "body", "article", "main") and MARKED.search(marks):
+                child.outweighs = DISCUSSED if DISCUSSION.search(marks) else UNTITLED
+            if (child.aside or child.outweighs) and attributes.endswith("/"):
+                continue
+            marked = marked or child.aside or child.outweighs > 0
             node.parts.append(child)
             node = child
+    if marked:
+        drop_asides(root)
     return root
 
 
+def drop_asides(root: Node) -> None:
+    """Remove what is not the article; marked elements stay where they hold most of the text."""
+    nodes = _in_order(root)
+    for node in nodes:
+        node.parts = [p for p in node.parts if not (isinstance(p, Node) and p.aside)]
+    nodes = _in_order(root)
+    measure(nodes)
+    titled: set[int] = set()
+    for node in nodes:
+        if node.tag in ("h1", "main", "article"):
+            for up in _upward(node):
+                # Single comments are often articles, too.
+                if id(up) in titled or node.tag == "article" and up.outweighs == DISCUSSED:
+                    break
+                titled.add(id(up))
+
+    def weight(node: Node) -> int:
+        return node.chars - node.link_chars
+
+    def outermost(top: Node) -> list[Node]:
+        found, open_nodes = [], top.children()
+        while open_nodes:
+            node = open_nodes.pop()
+            if node.outweighs:
+                found.append(node)
+            else:
+                open_nodes.extend(node.children())
+        return found
+
+    dropped = outermost(root)
+    rest = weight(root) - sum(map(weight, dropped))
+    while large := [n for n in dropped if weight(n) > rest * (TITLED if id(n) in titled else n.outweighs)]:
+        largest = max(large, key=lambda n: (id(n) in titled or n.outweighs < DISCUSSED, weight(n)))
+        inner = outermost(largest)
+        rest += weight(largest) - sum(map(weight, inner))
+        dropped.remove(largest)
+        dropped += inner
+    for node in dropped:
+        node.parent.parts.remove(node)
+
+
 def _upward(node: Node | None) -> Iterator[Node]:
     while node is not None:
         yield node
@@ -127,6 +176,7 @@ def _in_order(root: Node) -> list[Node]:
 def measure(nodes: list[Node]) -> None:
     """Fill in the counts, composite densities and density sums."""
     for node in reversed(nodes):
+        node.tags = node.link_chars = node.link_tags = 0
         node.chars = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
         for child in node.children():
             link = child.tag == "a"

@@ -219,6 +219,18 @@ def test_main_text_with_title_and_lead_outside_the_container():
     assert html_text.main_text(f"<body><div><div>{many}</div><p>{dense}</p></div></body>").endswith(dense.strip())
 
 
+def test_main_text_within_marked_elements():
+    text = "".join(f"<p>{'Some words of the text. ' * 9}{i}</p>" for i in range(4))
+    plain = html_text.main_text(f"<body><div>{text}</div></body>")
+    side, talk = "<div class=sidebar><p>Other pages</p></div>", f"<div id=comments>{'<article><p>I disagree, at length.</p></article>' * 90}</div>"
+    for page in (f"<div class='site-content has-sidebar'><div>{text}</div>{side}</div><p>Imprint</p>",
+                 f"<div class='site-content has-sidebar'><article>{text}</article>{side}</div>{talk}",
+                 f"<form id=page>{text}</form>", f"<div>{text}</div>{talk}",
+                 f"<div><p class='notice'>Accept this{text}</div>", f"<ul><li class=share>Share</ul><div>{text}</div>",
+                 f"<div><div class=banner><nav>Menu</div></div><div>{text}</div>"):
+        assert html_text.main_text(f"<html><head><meta charset=utf-8><body>{page}</body></html>") == plain, page
+
+
 def test_section_tokens(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS)
     rows = [*texts, "Licensed under X.\n\n\n  body | a | b\nend"]
