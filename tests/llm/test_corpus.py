@@ -10,7 +10,9 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import tiktoken
@@ -256,6 +258,21 @@ def test_license_inheritance(spark):
                           ("a/b/COPYING", "GPL-3.0", None), ("z.py", None, None), ("a/q.py", "MIT", "a"), ("None", None, None)], key=str)
 
 
+def test_license_texts_headers_and_identifiers(spark):
+    texts = {path.stem: path.read_text() for path in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    files = [(f"{name}/LICENSE", text, name) for name, text in texts.items()]
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "Apache-2.0"):
+        header = "\n\n".join(textwrap.fill(part, 70) for part in licenses.HEADERS[name])
+        files += [(f"h/{name}.py", textwrap.indent("Copyright (C) 2020 Ann\n\n" + header, "# ", lambda _: True) + "\nimport os\n", name),
+                  (f"h/{name}.c", f"/*\n{header}\n*/\nint x;", name)]
+    files += [(f"b/{n}.c", textwrap.indent(texts[n], " * ", lambda _: True), n) for n in ("BSD-2-Clause", "BSD-3-Clause", "MIT")]
+    files += [("s/a.c", "/* SPDX-License-Identifier: Apache-2.0 */", "Apache-2.0"), ("s/b.c", "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", "GPL-2.0"),
+              ("s/c.c", "// SPDX-License-Identifier: ISC OR MIT", "ISC OR MIT"),
+              ("t/LICENSE", "The terms of the house and of the garden are that the guests may use it with the permission of the owner. " * 5, None)]
+    got = licenses.scan_licenses(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: name for path, _, name in files}
+
+
 def test_quoted_conversations(spark):
     # Mails made up for the test.
     mails = [(1, 1, "ann", "Shall we meet?\nAt noon?"), (1, 2, "bob", "> Shall we  MEET?\nYes."), (1, 3, "ann", ">> Shall we meet?\n> Yes.\nGood."),
