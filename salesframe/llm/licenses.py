@@ -52,7 +52,8 @@ HEADERS = {license: [part.format(name=name, version=version) for part in (GNU_GR
 }
 # What a part must mention to be looked at as a license statement.
 MENTION = r"(?i)\blicen[sc]|\bcopyright|\brights reserved|\bpublic domain|\bpermission is hereby|\bredistribution and use|\bSPDX"
-LICENCE_FILE = r"(?i)^(un)?licen[sc]e|^copying|^copyright"
+# Sources such as license_utils.py are no licence files.
+LICENCE_FILE = r"(?i)^(?!.*\.(?:py|js|jsx|ts|tsx|java|kt|scala|go|rs|c|h|cc|cpp|hpp|cs|rb|php|pl|sh|css|sql|json|ya?ml|xml)$)(?:(?:un)?licen[sc]e|copying|copyright)"
 SPDX = r"(?i)SPDX-License-Identifier:[\s(]*([\w.-]*[\w+](?:\s+(?:OR|AND|WITH)\s+[\w.-]*[\w+])*)"
 # Line ends that no comment line follows, lines without words, and comments between marks.
 COMMENT_END, PARAGRAPH_END, COMMENT = r"\n(?![ \t]*(?:#|//|\*|--|;|%))", r"\n[^\p{L}\p{N}\n]*(?=\n)", r"(?s)(/\*.*?\*/|<!--.*?-->)"
@@ -76,7 +77,7 @@ def matched_statements(statements: DataFrame, similarity: float = SIMILARITY) ->
     not alike for their common words.  Of equally close templates the first name wins.
     """
     spark = statements.sparkSession
-    known = spark.createDataFrame(templates(), "license string, statement string")
+    known = spark.createDataFrame([(i, *one) for i, one in enumerate(templates())], "template int, license string, statement string")
 
     def terms(df: DataFrame, *columns: str) -> DataFrame:
         found = F.regexp_extract_all(F.lower("statement"), F.lit(TERM), F.lit(0))
@@ -85,7 +86,7 @@ def matched_statements(statements: DataFrame, similarity: float = SIMILARITY) ->
     counted = written(terms(statements, "id", "copies"), "statement-terms")
     total = statements.agg(F.sum("copies")).first()[0] or 0
     seen = counted.groupBy("term").agg(F.sum("copies").alias("copies"))
-    model = terms(known, "license", "statement").withColumnRenamed("statement", "template")
+    model = terms(known, "license", "template")
     idf = F.log(F.lit(1 + total) / (F.lit(1) + F.coalesce("copies", F.lit(0)))) + 1
     weights = counted.join(seen.select("term", idf.alias("idf")), "term") \
         .select("id", "term", (F.col("times") * F.col("idf")).alias("weight"))
@@ -108,14 +109,17 @@ def scan_licenses(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     A file's own license is that of its SPDX identifier (score 1; without "-only"
     and "-or-later") or of its largest, then closest statement; ``inherited_from``
     is null then.  Otherwise both come from the nearest directory at or above the
-    file's own that holds a licence file, and score is null.  Files with neither
+    file's own that holds a licence file, and score is null; where that matches no
+    template the license is unknown: null, with the directory.  Files with neither
     have null in all three.  Null and empty texts have no statement; a null path
     lies in no directory.  Repeated paths keep their rows, and rows with equal
     path and text are judged alike; other columns are ignored.
     """
     name, folder = F.regexp_extract("path", r"([^/]*)$", 1), F.regexp_replace("path", r"/?[^/]*$", "")
     is_licence = F.coalesce(name.rlike(LICENCE_FILE), F.lit(False))
-    text = F.when(F.col("text").rlike(MENTION), F.col("text"))  # most files mention none and are not cut up
+    # Most files mention no license and are not cut up; a column of its own, so that this is found out once.
+    files = files.select("path", "text", F.when(F.col("text").rlike(MENTION), F.col("text")).alias("mentioning"))
+    text = F.col("mentioning")
     comments = F.concat(F.split(text, COMMENT_END), F.regexp_extract_all(text, F.lit(COMMENT), F.lit(1)))
 
     def parts(size: int, texts: Column) -> Column:
@@ -138,7 +142,8 @@ def scan_licenses(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     best = F.min(F.struct("rank", (-F.col("score")).alias("far"), "license"))
     own = written(stated.join(known, "id").select(named.columns).unionByName(named)
                   .groupBy("file", "folder", "is_licence").agg(best.alias("own")), "own-licenses")
-    licensed = own.where("is_licence").groupBy("folder").agg(F.min("own").alias("own")) \
+    licensed = files.where("is_licence").select("file", "folder").join(own.select("file", "own"), "file", "left") \
+        .groupBy("folder").agg(F.min("own").alias("own")) \
         .select(F.col("folder").alias("above"), F.col("own.license").alias("folder_license"))
     # Every directory with its own path and those of all directories above it.
     steps = F.split("folder", "/")

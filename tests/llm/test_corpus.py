@@ -258,6 +258,14 @@ def test_license_inheritance(spark):
                           ("a/b/COPYING", "GPL-3.0", None), ("z.py", None, None), ("a/q.py", "MIT", "a"), ("None", None, None)], key=str)
 
 
+def test_unknown_licence_file_hides_those_above(spark):
+    files = [("LICENSE", "Released under the MIT License."), ("vendor/x/LICENSE", "You may look at it on Sundays."), ("vendor/x/a/b.c", "code"),
+             ("vendor/c.c", "code"), ("vendor/y/license_utils.py", "code"), ("vendor/z/LICENSE", None), ("vendor/z/d.c", "code")]
+    got = {r.path: (r.license, r.inherited_from) for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {"LICENSE": ("MIT", None), "vendor/x/LICENSE": (None, "vendor/x"), "vendor/x/a/b.c": (None, "vendor/x"), "vendor/c.c": ("MIT", ""),
+                   "vendor/y/license_utils.py": ("MIT", ""), "vendor/z/LICENSE": (None, "vendor/z"), "vendor/z/d.c": (None, "vendor/z")}
+
+
 def test_license_texts_headers_and_identifiers(spark):
     texts = {path.stem: path.read_text() for path in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
     files = [(f"{name}/LICENSE", text, name) for name, text in texts.items()]
