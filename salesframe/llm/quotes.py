@@ -1,18 +1,21 @@
 """Conversations from mail-like messages, linked by what they quote.
 
-Quoted lines carry one ``>`` per level.  Each line is normalised and hashed, the
-hashes of quoted lines are joined to the messages that wrote them, and a message
-answers the one it quotes most at the first level.  Following these links to
+Quoted lines carry one ``>`` per level.  Passages, which are whole runs of lines of
+a level, their paragraphs and single lines, are normalised and hashed, and quoted
+ones meet the messages that wrote them.  The passages that the fewest earlier
+messages have decide which one a message answers, so greetings and signatures do
+not outvote a sentence of its own.  Following these links to
 their start gives the conversations, in reply order and without the quotes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesframe.llm.common import written
@@ -28,11 +31,23 @@ def quote_level(line: str) -> tuple[int, str]:
 
 
 def passage_hash(line: str) -> int:
-    """Hash of a line without regard to case and white space."""
+    """Hash of a line or several without regard to case and white space."""
     value = xxhash.xxh64_intdigest("".join(line.casefold().split()))
     return value - (1 << 64) if value >> 63 else value
 
 
+def passages_of(lines: list[tuple[int, str]]) -> list[tuple[int, int]]:
+    """Level and hash of every run of lines of one level, of its paragraphs and of its lines."""
+    filled = [(level, line) for level, line in lines if line.strip()]
+    found = {(level, passage_hash(line)) for level, line in filled}
+    for part, key in ((filled, lambda one: one[0]), (lines, lambda one: (one[0], not one[1].strip()))):
+        for _, run in groupby(part, key):
+            run = list(run)
+            if len(run) > 1 and run[0][1].strip():
+                found.add((run[0][0], passage_hash("".join(line for _, line in run))))
+    return sorted(found)
+
+
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Add own (text without quotes) and passages (level, hash) to ``messages`` (text)."""
     ship_package(messages.sparkSession)
@@ -44,7 +59,7 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
             for text in batch:
                 lines = [quote_level(line) for line in (text or "").split("\n")]
                 own = "\n".join(line for level, line in lines if not level).strip()
-                rows.append((own, sorted({(level, passage_hash(line)) for level, line in lines if line.strip()})))
+                rows.append((own, passages_of(lines)))
             yield pd.DataFrame(rows, columns=["own", "passages"])
 
     return messages.withColumn("parsed", parse("text")).select(*[c for c in messages.columns if c != "text"], "parsed.*")
@@ -52,13 +67,17 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
 
 def reply_links(parsed: DataFrame) -> DataFrame:
     """(thread, message, parent) for every message that quotes an earlier one."""
-    passages = parsed.select("thread", "message", F.explode("passages").alias("p")).select("thread", "message", "p.*")
-    # The first message with a line is taken as its author, so a line that many
-    # messages share gives one link each, not one for every pair.
-    authors = passages.where("level = 0").groupBy("thread", "passage").agg(F.min("message").alias("parent"))
-    return passages.where("level = 1").join(authors, ["thread", "passage"]).where("parent < message") \
-        .groupBy("thread", "message", "parent").agg(F.count("*").alias("lines")) \
-        .groupBy("thread", "message").agg(F.max(F.struct("lines", "parent")).alias("best")) \
+    passages = parsed.select("thread", "message", F.explode("passages").alias("p")).select("thread", "message", "p.*") \
+        .where("level < 2 and thread is not null and message is not null")
+    places = passages.repartition("thread", "passage").groupBy("thread", "passage", "message") \
+        .agg(F.max(F.when(F.col("level") == 0, F.col("message"))).alias("author"), F.max("level").alias("quoted"))
+    # Of several earlier authors of a passage the latest is the one quoted; one
+    # candidate per quoted passage, however many messages share it.
+    earlier = Window.partitionBy("thread", "passage").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
+    return places.select("thread", "message", "quoted", F.max("author").over(earlier).alias("parent"), F.count("author").over(earlier).alias("authors")) \
+        .where("quoted = 1 and parent is not null") \
+        .groupBy("thread", "message", "parent", "authors").agg(F.count("*").alias("passages")) \
+        .groupBy("thread", "message").agg(F.max(F.struct(-F.col("authors"), "passages", "parent")).alias("best")) \
         .select("thread", "message", F.col("best.parent").alias("parent"))
 
 

@@ -292,6 +292,15 @@ def test_quoted_conversations(spark):
                    "dee5": (5, 0, None, "Hello"), "eve6": (6, 0, None, "Other list"), "fay7": (7, 0, None, ""), "gusNone": (None, 0, None, "alone")}
 
 
+def test_greetings_do_not_outvote_a_quoted_sentence(spark):
+    # Mails made up for the test; per message the one it answers.
+    mails = [("Hi all,\nFirst thing.\nRegards,", None), ("Hi all,\nSecond thing.\nRegards,", None), ("> Hi all,\n> Second thing.\n> Regards,\nYes.", 2),
+             ("Hi all,\nThird thing.\nRegards,", None), ("> Hi all,\n> ...\n> Second thing.\n> ...\n> Regards,\nNo.", 2), ("> Hi all,\nHello.", 4),
+             ("Regards,\nHi all,", None), ("Hi all,", None), ("Regards,", None), ("> Regards,\n> Hi all,\nOdd.", 7)]
+    table = spark.createDataFrame([(1, i, "r", text) for i, (text, _) in enumerate(mails, 1)], "thread bigint, message bigint, role string, text string")
+    assert {r.message: r.parent for r in quotes.conversations(table).collect()} == {i: parent for i, (_, parent) in enumerate(mails, 1)}
+
+
 def test_empty_tables(spark):
     none = corpus(spark, [])
     bench = spark.createDataFrame([], "item_id bigint, text string")
