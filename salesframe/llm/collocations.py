@@ -28,7 +28,7 @@ from salesframe.session import ship_package
 
 # Bytes of text that are hashed at once, words that a shard holds, and bytes of
 # text whose phrases make one range.
-PIECE, SHARD, RANGE = 1 << 20, 3_000_000, 1 << 24
+PIECE, SHARD, RANGE = 1 << 20, 1_500_000, 1 << 24
 # Tasks among which the lookups in one range, and the phrases of one language, are spread.
 LOOKUP_PARTS, RANK_PARTS = 4, 64
 
@@ -220,14 +220,14 @@ def shard_transducers(documents: DataFrame, parts: int) -> DataFrame:
             texts.clear()
             return new
 
-        def flush() -> pd.DataFrame:
-            rows = []
-            for lang, stream in streams.items():
-                found = Transducer.of_words(*map(np.concatenate, zip(*stream)))
-                rows += _rows(lang, found, [names[lang][w] for w in found.word.tolist()], parts)
-            streams.clear()
-            names.clear()
-            return pd.DataFrame(rows, columns=["lang", "range", "texts", "total", *Transducer.COLUMNS])
+        def flush() -> Iterator[pd.DataFrame]:
+            """One language after the other, each forgotten once it is built."""
+            while streams:
+                lang, stream = streams.popitem()
+                found, known = Transducer.of_words(*map(np.concatenate, zip(*stream))), names.pop(lang)
+                del stream
+                yield pd.DataFrame(_rows(lang, found, [known[w] for w in found.word.tolist()], parts),
+                                   columns=["lang", "range", "texts", "total", *Transducer.COLUMNS])
 
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
@@ -238,10 +238,10 @@ def shard_transducers(documents: DataFrame, parts: int) -> DataFrame:
                     held += read()
                     waiting = 0
                     if held >= SHARD:
-                        yield flush()
+                        yield from flush()
                         held = 0
         read()
-        yield flush()
+        yield from flush()
 
     return documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text") \
         .where("text is not null").mapInPandas(count, TRANSDUCER)
