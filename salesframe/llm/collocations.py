@@ -28,7 +28,7 @@ from salesframe.session import ship_package
 
 # Bytes of text that are hashed at once, words that a shard holds, and bytes of
 # text whose phrases make one range.
-PIECE, SHARD, RANGE = 1 << 20, 1_500_000, 1 << 24
+PIECE, SHARD, RANGE = 1 << 20, 1_000_000, 1 << 23
 # Tasks among which the lookups in one range, and the phrases of one language, are spread.
 LOOKUP_PARTS, RANK_PARTS = 4, 64
 
@@ -61,6 +61,11 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return _scrambled(left * np.uint64(0xD6E8FEB86659FD93) + right * np.uint64(0xA0761D6478BD642F))
 
 
+def _range(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` even ranges each hash falls into."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
 def pieces(text: bytes) -> Iterator[bytes]:
     """Cut a plain text before a space or full stop, so that no word is split."""
     low = 0
@@ -158,17 +163,14 @@ class Transducer:
                           np.bincount(owner[arcs], minlength=len(self.first))[states], self.third[arcs], self.triples[arcs])
 
     def ranges(self, parts: int) -> Iterator[tuple[int, slice, Transducer]]:
-        """The transducer cut at evenly spaced hashes, with the slice of its words."""
-        bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
-        ends = np.cumsum(self.fan)
-        word_cuts = [0, *np.searchsorted(self.word, bounds), len(self.word)]
-        cuts = [0, *np.searchsorted(_joined(self.first, self.second), bounds), len(self.first)]
-        for i in range(parts):
-            own, low, high = slice(word_cuts[i], word_cuts[i + 1]), cuts[i], cuts[i + 1]
-            if own.start < own.stop or low < high:
-                arcs = slice(ends[low - 1] if low else 0, ends[high - 1] if high else 0)
-                yield i, own, Transducer(self.word[own], self.words[own], self.first[low:high], self.second[low:high],
-                                         self.pairs[low:high], self.fan[low:high], self.third[arcs], self.triples[arcs])
+        """The transducer cut into even ranges of hashes, with the slice of its words; empty ranges are left out."""
+        ends = np.concatenate(([0], np.cumsum(self.fan)))
+        of_word, of_state = _range(self.word, parts), _range(_joined(self.first, self.second), parts)
+        for i in np.union1d(of_word, of_state):
+            own, (low, high) = slice(*np.searchsorted(of_word, [i, i + np.uint64(1)])), np.searchsorted(of_state, [i, i + np.uint64(1)])
+            arcs = slice(ends[low], ends[high])
+            yield int(i), own, Transducer(self.word[own], self.words[own], self.first[low:high], self.second[low:high],
+                                          self.pairs[low:high], self.fan[low:high], self.third[arcs], self.triples[arcs])
 
     def packed(self) -> dict[str, bytes]:
         """Its arrays as bytes; counts take as few bytes each as the largest needs."""
@@ -282,9 +284,8 @@ def _lookups(transducers: DataFrame, parts: int) -> DataFrame:
                 wanted = [(pair, 2, own.pairs, FIRST, own.first), (pair, 2, own.pairs, SECOND, own.second),
                           *((triple, 3, own.triples, part, key) for part, key in (
                               (FIRST, own.first[owner]), (SECOND, own.second[owner]), (THIRD, own.third), (HEAD, pair[owner]), (TAIL, tail)))]
-                bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
                 for phrase, size, count, part, key in wanted:
-                    yield pd.DataFrame({"lang": row.lang, "range": np.searchsorted(bounds, key, "right"), "key": key.view(np.int64),
+                    yield pd.DataFrame({"lang": row.lang, "range": _range(key, parts).astype(np.int32), "key": key.view(np.int64),
                                         "phrase": phrase.view(np.int64), "size": size, "a": count, "part": part})
 
     return transducers.mapInPandas(phrases, LOOKUP)
