@@ -10,7 +10,9 @@ any rounding to paise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -207,6 +209,79 @@ def relation_examples(accepted: DataFrame, manifest: DataFrame, per_rule: int =
             .select("file_id", "kind", F.col("ordinal").cast("int"), "sheet_name", "row_number", "invoice"))
 
 
+@dataclass(frozen=True)
+class Relation:
+    """A money relation given as data: terms that must add up to zero.
+
+    A term is a factor (a decimal as text) and the one or two canonical money or
+    number fields that it is multiplied with: gross = quantity x rate_before is
+    ``(("1", "gross"), ("-1", "quantity", "rate_before"))``.
+    """
+
+    title: str
+    terms: tuple[tuple[str, ...], ...]
+
+    def __post_init__(self):
+        for factor, *fields in self.terms:
+            if not 1 <= len(fields) <= 2 or any(FIELD_KINDS.get(f) not in (MONEY, NUMBER) for f in fields):
+                raise ValueError(f"{self.title}: a term takes one or two money or number fields, not {fields}")
+            if not 0 < abs(Decimal(factor)) * self.scale < 1_000:
+                raise ValueError(f"{self.title}: factor {factor} has too many digits")
+
+    @property
+    def fields(self) -> list[str]:
+        return sorted({f for _, *fields in self.terms for f in fields})
+
+    @property
+    def scale(self) -> int:
+        """The power of ten that makes all factors whole."""
+        return 10 ** max(0, *(-Decimal(factor).as_tuple().exponent for factor, *_ in self.terms))
+
+    def broken(self) -> Column:
+        """Whether the sum, rounded half away from zero to the paisa, exceeds two paise; exact.
+
+        A product of two amounts has more digits than a decimal holds, so whole and
+        fractional parts are multiplied on their own: ``coarse`` adds up what has up
+        to 18 digits after the point, ``fine`` the products of two fractions.
+        """
+        def plus(total: Column, value: Column, kind: str) -> Column:
+            return (total + value.cast(kind)).cast(kind)
+
+        def split(amount: Column, digits: int) -> tuple[Column, Column]:
+            whole = amount.cast(f"decimal({digits},0)")
+            return whole, (amount - whole).cast("decimal(18,18)")
+
+        mixed, products = "decimal(37,18)", "decimal(37,36)"
+        whole, coarse, fine = F.lit(0).cast("decimal(38,0)"), F.lit(0).cast(mixed), F.lit(0).cast(products)
+        for factor, first, *second in self.terms:
+            amount = (_exact(first).cast(AMOUNT) * F.lit(int(Decimal(factor) * self.scale)).cast("decimal(4,0)")).cast(mixed)
+            if not second:
+                coarse = plus(coarse, amount, mixed)
+                continue
+            (one, one_rest), (other, other_rest) = split(amount, 19), split(_exact(second[0]).cast(AMOUNT), 16)
+            whole = plus(whole, one * other, "decimal(38,0)")
+            coarse = plus(plus(coarse, one * other_rest, mixed), one_rest * other, mixed)
+            fine = plus(fine, one_rest * other_rest, products)
+        coarse = (whole.try_cast(mixed) + coarse).try_cast(mixed)
+        limit = F.lit(Decimal("0.025") * self.scale).cast("decimal(8,3)")
+
+        def reaches(coarse: Column, fine: Column) -> Column:
+            """coarse + fine >= limit; the fine part is less than ten."""
+            over = (coarse - limit).try_cast(products)
+            return F.coalesce(over + fine >= 0, coarse > limit)
+
+        # Without a coarse part it is too large for any type.
+        return coarse.isNull() | reaches(coarse, fine) | reaches(-coarse, -fine)
+
+
+# Relations that workbooks of this kind state beside the built-in ones.
+USER_RELATIONS = (
+    Relation("Gross amount formula mismatch",
+             (("1", "gross_tax"), ("-1", "net"), ("-1", "cgst"), ("-1", "sgst"), ("-1", "igst"), ("-1", "utgst"))),
+    Relation("Discount rate formula mismatch", (("1", "discount_source"), ("0.01", "gross", "discount_rate"))),
+)
+
+
 @dataclass(frozen=True)
 class Counter:
     """One per-workbook count: an aggregate over the rows of a file.
@@ -342,6 +417,38 @@ def file_issues(accepted: DataFrame, parsed: DataFrame, manifest: DataFrame,
             .unionByName(duplicate_counts(accepted)))
 
 
+# Rows of a sheet whose first offenders are found together.
+ROWS_TOGETHER = 4096
+
+
+def relation_issues(accepted: DataFrame, manifest: DataFrame, relations: Sequence[Relation], examples: int = 5) -> DataFrame:
+    """Per workbook and broken relation the number of rows that break it and the first of them.
+
+    All relations are checked in one pass.  A row without one of a relation's
+    values, and a workbook without one of its fields, is left out for that
+    relation only.  The first rows, by sheet and row number, are kept per stretch
+    of a sheet, so that no list grows with the workbook's rows.
+    Columns: file_id, kind, count, examples (row_ids).
+    """
+    off = []
+    for relation in relations:
+        applies = F.lit(True)
+        for field in relation.fields:
+            applies = applies & _has(field)
+        off.append(F.when(applies & _broken(relation.fields, relation.broken()), F.lit(relation.title)))
+    place = F.struct("sheet_index", "row_number", "row_id")
+    found = with_fields(accepted, manifest) \
+        .select("file_id", "sheet_index", "row_number", place.alias("place"), F.explode(F.array_compact(F.array(*off))).alias("kind"))
+
+    def first(places: Column) -> Column:
+        return F.slice(F.array_sort(places), 1, examples).alias("first")
+
+    stretches = found.groupBy("file_id", "kind", "sheet_index", F.floor(F.col("row_number") / ROWS_TOGETHER)) \
+        .agg(F.count("*").alias("count"), first(F.collect_list("place")))
+    return stretches.groupBy("file_id", "kind").agg(F.sum("count").alias("count"), first(F.flatten(F.collect_list("first")))) \
+        .select("file_id", "kind", "count", F.col("first.row_id").alias("examples"))
+
+
 def master_conflicts(sales: DataFrame, examples: int = 8) -> DataFrame:
     """Materials described inconsistently across the data set.
 

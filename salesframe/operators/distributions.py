@@ -20,15 +20,18 @@ def check_thresholds(thresholds) -> tuple[int, int, int]:
     return a, b, c
 
 
+def bucket_labels(thresholds=DEFAULT_SHELF_THRESHOLDS) -> list[str]:
+    """The labels of all shelf-life buckets, from expired to unknown."""
+    a, b, c = check_thresholds(thresholds)
+    return [EXPIRED, f"< {a} days", f"{a}{EN_DASH}{b} days", f"{b + 1}{EN_DASH}{c} days", f"{c + 1}+ days", UNAVAILABLE]
+
+
 def shelf_bucket(shelf_days: Column, thresholds=DEFAULT_SHELF_THRESHOLDS) -> Column:
     """Shelf-life bucket label ('< 180 days', '180–365 days', ...)."""
     a, b, c = check_thresholds(thresholds)
-    return (F.when(shelf_days.isNull(), F.lit(UNAVAILABLE))
-            .when(shelf_days < 0, F.lit(EXPIRED))
-            .when(shelf_days < a, F.lit(f"< {a} days"))
-            .when(shelf_days <= b, F.lit(f"{a}{EN_DASH}{b} days"))
-            .when(shelf_days <= c, F.lit(f"{b + 1}{EN_DASH}{c} days"))
-            .otherwise(F.lit(f"{c + 1}+ days")))
+    expired, near, soon, later, far, unknown = map(F.lit, bucket_labels(thresholds))
+    return (F.when(shelf_days.isNull(), unknown).when(shelf_days < 0, expired).when(shelf_days < a, near)
+            .when(shelf_days <= b, soon).when(shelf_days <= c, later).otherwise(far))
 
 
 def cold_chain(storage: Column) -> Column:

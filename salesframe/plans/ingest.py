@@ -14,7 +14,8 @@ Steps, each a DataFrame stage written to the shared working folder:
    by file);
 6. audit issues per admissible workbook (``issues``) and the quality
    report of the loaded set (``quality_report``);
-7. the manifest, written last so a reader that sees it sees a finished run.
+7. the manifest, then the run's entry in the catalogue of stored data sets,
+   written last: a reader that finds the entry finds a finished run.
 
 Writing the parsed rows once cuts the lineage: every later stage (audits,
 registry, S) reads the written table instead of re-parsing the cells.
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesframe.operators.normalize import parsed_rows, sales_columns
+from salesframe.plans.catalog import mark_finished
 from salesframe.session import configure, new_run_dir
 from salesframe.sources.headings import sheet_status, with_row_counts
 from salesframe.sources.registry import loaded_files
@@ -176,6 +178,7 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     write(quality_report(issues, registry, sales), "quality_report")
     write(manifest, "manifest")
     manifest.unpersist()
+    mark_finished(spark, source_dir, out, schemas)
     return IngestRun(spark, out, tables, schemas)
 
 

@@ -9,17 +9,20 @@ cells.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.functions.derived import calendar_columns
 from salesframe.operators import (
     audit, cells, charts, commercial, compare, distributions, explorer, kpis as kpi_ops,
-    matrix, metadata, tax, trend)
-from salesframe.plans import pages
+    matrix, metadata, registers, tax, trend)
+from salesframe.plans import pages, report
 from salesframe.plans import requests as view_requests
-from salesframe.plans.ingest import open_ingest, open_sales
-from salesframe.session import new_run_dir
+from salesframe.plans.catalog import open_dataset, workbook_totals
+from salesframe.plans.ingest import IngestRun, open_ingest, open_sales
+from salesframe.session import new_run_dir, stored
 from salesframe.schema import CALENDAR_COLUMNS, INTERVALS
 from salesframe.sources import headings, registry
 from salesframe.sources.tables import WorkbookTables, read_table
@@ -73,6 +76,12 @@ def loaded_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_ingest(spark, source_dir).registry
 
 
+def action_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every upload, replacement and removal, and what was loaded after it."""
+    run = open_ingest(spark, source_dir)
+    return registry.action_log(run.tables.actions, run.tables.files, run.manifest)
+
+
 def file_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Uploads whose bytes repeat an earlier upload."""
     return registry.file_dedup(WorkbookTables.read(spark, source_dir).files)
@@ -154,6 +163,21 @@ def audit_relation_examples(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.relation_examples(run.accepted, run.manifest)
 
 
+def audit_user_rules(spark: SparkSession, source_dir: str,
+                     relations: Sequence[audit.Relation] = audit.USER_RELATIONS) -> DataFrame:
+    """Rows of loaded workbooks that break money relations given by the user.
+
+    The issues are written with those of the ingest as an extended quality report.
+    """
+    run = open_ingest(spark, source_dir)
+    accepted = run.accepted.join(run.registry.select("file_id"), "file_id", "left_semi")
+    issues = stored(audit.relation_issues(accepted, run.manifest, relations), "user-issues")
+    named = issues.join(run.registry.select("file_id", "file_name"), "file_id") \
+        .select("file_id", "file_name", "kind", F.lit(None).cast("string").alias("field"), "count")
+    stored(run.quality_report.unionByName(named), "quality-report")
+    return issues
+
+
 def audit_value_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative values, MRP below rate and expiry before manufacture."""
     run = open_ingest(spark, source_dir)
@@ -198,6 +222,39 @@ def reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     return cells.reconcile(run.parsed, run.registry)
 
 
+def reopen_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded workbooks and their totals, from the data set that the last ingest stored."""
+    open_ingest(spark, source_dir)
+    return workbook_totals(open_dataset(spark, source_dir))
+
+
+# Registers
+
+def batch_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of every production batch, with its expiry date."""
+    return registers.batch_trace(open_sales(spark, source_dir))
+
+
+def material_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One clean record per material, with the attributes that the workbooks contradict each other in."""
+    return registers.material_master(open_sales(spark, source_dir))
+
+
+def invoice_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices put together from their lines over all workbooks."""
+    return registers.invoice_register(open_sales(spark, source_dir), duplicate_flags(spark, source_dir))
+
+
+def price_volume_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume, price and range effects between two fiscal years, by material."""
+    return registers.price_volume_bridge(open_sales(spark, source_dir))
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by month of first purchase and their purchases in later months."""
+    return registers.customer_cohorts(open_sales(spark, source_dir))
+
+
 # Measures, rankings and trends
 
 def kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -411,9 +468,16 @@ def explorer_page(spark: SparkSession, source_dir: str, search: str | None = Non
 def export_rows(spark: SparkSession, source_dir: str, search: str | None = None, sort: str = "date",
                 descending: bool = True) -> DataFrame:
     """Write the spreadsheet-safe CSV export and return its rows."""
-    sales = open_sales(spark, source_dir)
-    explorer.write_export_csv(sales, new_run_dir(spark, "export"), search, sort, descending)
-    return explorer.export_rows(sales, search, sort, descending)
+    export = explorer.sorted_export(open_sales(spark, source_dir), search, sort, descending)
+    explorer.write_csv(export, new_run_dir(spark, "export"))
+    return explorer.export_rows(export)
+
+
+def export_rows_csv(spark: SparkSession, source_dir: str, search: str | None = None, sort: str = "date",
+                    descending: bool = True) -> DataFrame:
+    """Write the CSV export and return every record that its files hold."""
+    export = explorer.sorted_export(open_sales(spark, source_dir), search, sort, descending)
+    return explorer.read_csv(spark, explorer.write_csv(export, new_run_dir(spark, "export")))
 
 
 # Dashboard requests in batch
@@ -480,9 +544,26 @@ def page_bundle(spark: SparkSession, source_dir: str, page: str = "overview") ->
     return pages.as_records(pages.page_bundle(open_sales(spark, source_dir), page), page)
 
 
+def _workbooks(run: IngestRun) -> DataFrame:
+    return metadata.workbook_facts(run.registry, run.tables.files, run.manifest, run.quality_report)
+
+
 def snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write an atomic snapshot of the nine analytic pages; its manifest."""
-    return pages.snapshot(open_sales(spark, source_dir))
+    """Write an atomic snapshot of the nine analytic pages and the metadata; its manifest."""
+    run = open_ingest(spark, source_dir)
+    return pages.snapshot(run.sales, workbooks=_workbooks(run))
+
+
+def dataset_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coverage, partial month, constant fields, filter options and workbooks of the loaded data."""
+    run = open_ingest(spark, source_dir)
+    return metadata.as_fields(metadata.metadata_tables(run.sales, _workbooks(run)))
+
+
+def printed_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the printed report of all pages; the points of its charts."""
+    run = open_ingest(spark, source_dir)
+    return report.printed_report(run.sales, registry=run.registry)
 
 
 def report_tables(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesframe.operators.ordering import running
+
 UPLOAD, REPLACE, REMOVE = "upload", "replace", "remove"
 
 REPLAY_SCHEMA = T.StructType([
@@ -115,3 +117,61 @@ def loaded_files(actions: DataFrame, files: DataFrame, manifest: DataFrame) -> D
     return (replayed.join(files.select("file_id", "file_name", "content_sha256"), "file_id")
             .select("file_id", "file_name", "content_sha256", "loaded_at"))
 
+
+NOT_FOUND = "File not found"
+ALREADY_LOADED = "This file has already been loaded. Remove it first or choose Replace."
+
+
+def _outcomes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What became of each of the sorted actions: its message, if refused, and
+    by how many files and rows the loaded data changed."""
+    current = loaded = None
+    loaded_rows = 0
+    for batch in batches:
+        out = []
+        for sha, file_id, action, reason, rows in zip(
+                batch["content_sha256"], batch["file_id"], batch["action"], batch["reason"], batch["rows"].fillna(0)):
+            if sha != current:
+                current, loaded, loaded_rows = sha, None, 0
+            had = (int(loaded is not None), loaded_rows)
+            message = None
+            if action == REMOVE:
+                if loaded == file_id:
+                    loaded, loaded_rows = None, 0
+                else:
+                    message = NOT_FOUND
+            elif action == UPLOAD and loaded is not None:
+                message = ALREADY_LOADED
+            elif reason is not None:
+                message = reason
+            else:
+                loaded, loaded_rows = file_id, int(rows)
+            out.append((message, int(loaded is not None) - had[0], loaded_rows - had[1]))
+        changes = pd.DataFrame(out, columns=["message", "files_change", "rows_change"])
+        yield pd.concat([batch[["action_id", "file_id", "action", "acted_at"]].reset_index(drop=True), changes], axis=1)
+
+
+def action_log(actions: DataFrame, files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """What became of every upload, replacement and removal, in the order in which they apply.
+
+    Retried duplicates count once and actions of unknown name not at all.  A
+    refused action has a message and changes nothing.  ``files`` and ``rows`` are
+    what is loaded after the action, summed up over all files' changes.
+    Columns: action_id, sequence, file_id, action, accepted, message, files, rows.
+    """
+    spark = actions.sparkSession
+    steps = (clean_actions(actions.where(F.col("action").isin(UPLOAD, REPLACE, REMOVE)))
+             .join(files.select("file_id", "content_sha256"), "file_id", "left")
+             .join(manifest.select("file_id", "reason", "rows"), "file_id", "left"))
+    known = (steps.where(F.col("content_sha256").isNotNull())
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "content_sha256")
+             .sortWithinPartitions("content_sha256", "acted_at", "action_id")
+             .mapInPandas(_outcomes, "action_id bigint, file_id bigint, action string, acted_at timestamp_ntz, "
+                                     "message string, files_change bigint, rows_change bigint"))
+    unknown = steps.where(F.col("content_sha256").isNull()).select(
+        "action_id", "file_id", "action", "acted_at", F.lit(NOT_FOUND).alias("message"),
+        F.lit(0).cast("bigint").alias("files_change"), F.lit(0).cast("bigint").alias("rows_change"))
+    log = running(known.unionByName(unknown), [F.col("acted_at"), F.col("action_id")], "sequence",
+                  {"files": "files_change", "rows": "rows_change"})
+    return log.select("action_id", "sequence", "file_id", "action", F.col("message").isNull().alias("accepted"),
+                      "message", "files", "rows")

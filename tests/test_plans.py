@@ -51,5 +51,5 @@ def test_snapshot_holds_pages_and_metadata(spark, run):
     written = {(r.page, r.table): r.path for r in pages.snapshot(run.sales).collect()}
     coverage = spark.read.parquet(written["metadata", "coverage"]).first()
     assert coverage.rows == run.sales.count()
-    assert {t for p, t in written if p == "metadata"} == {"coverage", "options", "partial_month", "constant_fields"}
+    assert {t for p, t in written if p == "metadata"} == {"coverage", "dimension_options", "partial_month", "constant_fields"}
     assert spark.read.parquet(written["overview", "kpis"]).first().rows == coverage.rows
