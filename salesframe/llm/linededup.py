@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm.common import KEY, read_corpus, row_key, runs, spread, written
+from salesframe.llm.common import KEY, discard, read_corpus, row_key, runs, spread, written
 from salesframe.llm.components import connected_components, spanning_links
 from salesframe.session import ship_package
 
@@ -29,12 +29,12 @@ SIMILARITY = 0.8
 BANDS, ROWS = 11, 5
 # Lines of one band value that are compared within a task.
 BLOCK = 1024
-# Lines that are compared pair by pair rather than as a matrix.
-FEW = 12
+# Lines whose groups are compared many at once rather than as a matrix; a power of two.
+FEW = 64
 # Shingles whose intersections are counted at once.
 COLUMNS = 1 << 14
-# Characters that are hashed at once.
-PIECE = 1 << 18
+# Characters that are hashed at once, and that are compared at once.
+PIECE, TOGETHER = 1 << 18, 1 << 20
 
 _FACTORS = (np.random.default_rng(12).integers(1 << 32, size=BANDS * ROWS, dtype=np.uint64) | 1).astype(np.uint32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -114,23 +114,64 @@ def alike(one: set[str], other: set[str], similarity: float) -> bool:
     return common >= similarity * (len(one) + len(other) - common)
 
 
-def similar_links(lines: list[str], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
-    """Links that connect all lines of at least this Jaccard similarity, one fewer than lines at most."""
-    sets = [shingle_set(line) for line in lines]
-    if len(sets) <= FEW:  # most groups, not worth a matrix
-        root = list(range(len(sets)))
-        for j, one in enumerate(sets):
-            for i, other in enumerate(sets[:j]):
-                # Lines that are connected already need no comparison.
-                if root[i] != root[j] and alike(one, other, similarity):
-                    low, high = sorted((root[i], root[j]))
-                    root = [low if r == high else r for r in root]
-        return [(i, r) for i, r in enumerate(root) if i != r]
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    owner = np.repeat(np.arange(len(lines)), sizes)
-    codes, _ = pd.factorize(np.array([s for own in sets for s in own], object))
+def _shingle_codes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every shingle, and the number of its line."""
+    lines = [line if len(line) >= SHINGLE else line.ljust(SHINGLE, "\0") for line in lines]
+    text = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    codes = text[:len(text) - SHINGLE + 1].copy()
+    for i in range(1, SHINGLE):
+        codes *= _MIX
+        codes += text[i:len(text) - SHINGLE + 1 + i]
+        codes ^= codes >> np.uint64(32)
+    codes *= _MIX
+    owner = np.repeat(np.arange(len(lines)), lengths)
+    inside = np.ones(len(text), bool)
+    inside[(np.cumsum(lengths)[:, None] - np.arange(1, SHINGLE)).ravel()] = False
+    inside = inside[:len(codes)]
+    return codes[inside], owner[:len(codes)][inside]
+
+
+def _links_in_small_groups(groups: list[list[str]], similarity: float) -> list[tuple[int, int]]:
+    """Links between similar lines of the same group, numbered through all groups.
+
+    All shingles are sorted once by group, hash and line: lines that share one
+    stand next to each other.  The sort key keeps 42 bits of the hash, so lines
+    that are within two shingles of the limit are compared as sets.
+    """
+    lines = [line for group in groups for line in group]
+    sizes = np.fromiter(map(len, groups), np.int64, len(groups))
+    first = np.cumsum(sizes) - sizes
+    group = np.repeat(np.arange(len(groups)), sizes)
+    codes, owner = _shingle_codes(lines)
+    key = (group[owner] << 48 | owner - first[group[owner]]).view(np.uint64) | (codes >> np.uint64(22)) << np.uint64(6)
+    key.sort()
+    key = key[np.concatenate(([True], key[1:] != key[:-1]))]
+    shingle, line = key >> np.uint64(6), first[(key >> np.uint64(48)).astype(np.int64)] + (key & np.uint64(FEW - 1)).astype(np.int64)
+    distinct = np.bincount(line, minlength=len(lines))
+    common = np.zeros(len(lines) * FEW, np.int64)  # by line and distance to the other
+    same, step = np.flatnonzero(shingle[1:] == shingle[:-1]), 1
+    while len(same):
+        common += np.bincount(line[same] * FEW + line[same + step] - line[same], minlength=len(common))
+        step += 1
+        same = same[same + step < len(shingle)]
+        same = same[shingle[same] == shingle[same + step]]
+    pairs = np.flatnonzero(common)
+    low, high, common = pairs // FEW, pairs // FEW + pairs % FEW, common[pairs]
+    above = common - similarity * (distinct[low] + distinct[high] - common)
+    near = above > 2
+    for i in np.flatnonzero(np.abs(above) <= 2):
+        near[i] = alike(shingle_set(lines[low[i]]), shingle_set(lines[high[i]]), similarity)
+    return spanning_links(len(lines), np.column_stack((low, high))[near])
+
+
+def _links_in_large_group(lines: list[str], similarity: float) -> list[tuple[int, int]]:
+    codes, owner = _shingle_codes(lines)
+    codes = np.unique(codes, return_inverse=True)[1]
+    owner, codes = np.divmod(np.unique(owner * (codes.max() + 1) + codes), codes.max() + 1)
+    sizes = np.bincount(owner, minlength=len(lines))
     shared = np.bincount(codes)[codes] > 1  # others are in no intersection
-    codes, owner = pd.factorize(codes[shared])[0], owner[shared]
+    codes, owner = np.unique(codes[shared], return_inverse=True)[1], owner[shared]
     common = np.zeros((len(lines), len(lines)), np.float32)
     for low in range(0, codes.max(initial=-1) + 1, COLUMNS):
         part = (codes >= low) & (codes < low + COLUMNS)
@@ -141,6 +182,11 @@ def similar_links(lines: list[str], similarity: float = SIMILARITY) -> list[tupl
     return spanning_links(len(lines), np.argwhere(np.triu(near, 1)))
 
 
+def similar_links(lines: list[str], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Links that connect all lines of at least this Jaccard similarity, one fewer than lines at most."""
+    return _links_in_small_groups([lines], similarity) if len(lines) <= FEW else _links_in_large_group(lines, similarity)
+
+
 def near_line_links(lines: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between distinct similar lines.
 
@@ -160,20 +206,37 @@ def near_line_links(lines: DataFrame, documents: DataFrame, similarity: float =
     texts = documents.select(*row_key(), "text").join(wanted, KEY).select(F.split("text", "\n").alias("texts"), "wanted") \
         .select("texts", F.explode("wanted").alias("one")) \
         .select("one.line", F.col("texts")[F.col("one.line_no")].alias("text")).dropDuplicates(["line"])
+    texts = written(texts, "line-texts")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("line"), blocks).cast("int")
     group = ["band", "low", "high"]
-    grouped = spread(members.join(alike.select("band"), "band").join(written(texts, "line-texts"), "line") \
+    grouped = spread(members.join(alike.select("band"), "band").join(texts, "line") \
         .select("band", "line", "text", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")) \
         .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "line", "text"), *group)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def flush() -> pd.DataFrame:
+            ids = [name for names, _ in held for name in names]
+            links = _links_in_small_groups([lines for _, lines in held], similarity)
+            return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"])
+
+        held, size = [], 0
         for found in runs(batches, group):
-            ids = found["line"].tolist()
-            if links := similar_links([text.strip() for text in found["text"]], similarity):
-                yield pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"])
+            ids, lines = found["line"].tolist(), [text.strip() for text in found["text"]]
+            if len(lines) > FEW:
+                yield pd.DataFrame([(ids[i], ids[j]) for i, j in similar_links(lines, similarity)], columns=["a", "b"])
+                continue
+            held.append((ids, lines))
+            size += sum(map(len, lines))
+            if size > TOGETHER:
+                yield flush()
+                held, size = [], 0
+        if held:
+            yield flush()
 
-    return grouped.mapInPandas(link, "a bigint, b bigint")
+    links = written(grouped.mapInPandas(link, "a bigint, b bigint"), "line-links")
+    discard(members, texts)
+    return links
 
 
 def _place() -> Column:
@@ -193,7 +256,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     linked = lines.select("line", "first", "copies").join(roots.withColumnRenamed("node", "line"), "line", "left") \
         .where("copies > 1 or root is not null").select("line", "first", F.coalesce("root", "line").alias("root"))
     linked = written(linked, "linked-lines")
-    stays = linked.join(linked.groupBy("root").agg(F.min("first").alias("stays")), "root").select("line", "stays")
+    # Written first, so that the rows of a large group can be joined in several tasks.
+    firsts = written(linked.groupBy("root").agg(F.min("first").alias("stays")), "first-lines")
+    stays = linked.join(firsts, "root").select("line", "stays")
     return signed.select("doc_id", "key_text", "line_no", "line").join(stays, "line").where(_place() != F.col("stays")) \
         .groupBy(F.coalesce("doc_id", F.lit(0)).alias("key_id"), "key_text") \
         .agg(F.collect_set("line_no").alias("gone"))
