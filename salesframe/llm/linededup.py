@@ -251,6 +251,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     lines = written(signed.groupBy("line").agg(F.min(F.struct(_place().alias("first"), bands.alias("bands"))).alias("least"),
                                                F.count("*").alias("copies"))
                     .select("line", "least.*", "copies"), "distinct-lines")
+    # The bands have served; where each line stands is needed once more.
+    places = written(signed.select("doc_id", "key_text", "line_no", "line"), "line-places")
+    discard(signed)
     roots = written(connected_components(near_line_links(lines, documents, similarity)), "line-groups")
     # What stays of every line that has copies or similar ones.
     linked = lines.select("line", "first", "copies").join(roots.withColumnRenamed("node", "line"), "line", "left") \
@@ -259,7 +262,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     # Written first, so that the rows of a large group can be joined in several tasks.
     firsts = written(linked.groupBy("root").agg(F.min("first").alias("stays")), "first-lines")
     stays = linked.join(firsts, "root").select("line", "stays")
-    return signed.select("doc_id", "key_text", "line_no", "line").join(stays, "line").where(_place() != F.col("stays")) \
+    return places.join(stays, "line").where(_place() != F.col("stays")) \
         .groupBy(F.coalesce("doc_id", F.lit(0)).alias("key_id"), "key_text") \
         .agg(F.collect_set("line_no").alias("gone"))
 

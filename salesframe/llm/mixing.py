@@ -87,8 +87,10 @@ def mix(documents: DataFrame, domain: Column, mixture: Mixture = Mixture()) -> D
     """Draw the mixture from ``documents`` (doc_id, text, lang, source).
 
     Returns the columns of ``documents`` as they are, and one row per document
-    and epoch in which it is drawn, numbered in mix_epoch from 0.  Every leaf takes whole epochs and then, in the next epoch's random order, the
-    documents that end within its budget.  A null lang, source or domain is a
+    and epoch in which it is drawn, numbered in mix_epoch from 0; a column of that
+    name is replaced.  Every leaf takes whole epochs and then, in the next epoch's
+    random order, documents up to its budget.  The one that crosses the budget is
+    taken if that comes closer to it.  A null lang, source or domain is a
     branch named ''.  Documents without tokens belong to every epoch taken.
     Rows with equal id and text stand together in the order.  Empty input gives
     an empty result.
@@ -96,7 +98,7 @@ def mix(documents: DataFrame, domain: Column, mixture: Mixture = Mixture()) -> D
     branch = [F.coalesce(domain.cast("string"), F.lit("")).alias("domain"),
               F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
               F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")]
-    whole = documents.select(F.struct("*").alias("row"), *branch, F.col("doc_id").cast("string").alias("id"),
+    whole = documents.drop("mix_epoch").select(F.struct("*").alias("row"), *branch, F.col("doc_id").cast("string").alias("id"),
                              token_count(F.col("text")).alias("tokens"), F.xxhash64("text").alias("content"))
     sizes = written(whole.drop("row"), "token-counts")
     leaves = sizes.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
@@ -117,9 +119,11 @@ def mix(documents: DataFrame, domain: Column, mixture: Mixture = Mixture()) -> D
     # Documents of the range in which the budget ends, in order.
     last = placed.join(cut, [*LEVELS, "range"]).groupBy(*LEVELS, "range", "rest", "before", "place") \
         .agg(F.sum("tokens").alias("tokens"))
-    ended = last.select(*LEVELS, "place", "rest",
-                        (F.col("before") + F.sum("tokens").over(leaf.orderBy("place"))).alias("after")) \
-        .where("after > rest").groupBy(*LEVELS).agg(F.min("place").alias("end_place"))
+    over = (F.col("before") + F.sum("tokens").over(leaf.orderBy("place"))) - F.col("rest")
+    closer = (F.col("crossing.over") < F.col("crossing.tokens") - F.col("crossing.over")).cast("bigint")
+    ended = last.select(*LEVELS, "place", "tokens", over.alias("over")).where("over > 0") \
+        .groupBy(*LEVELS).agg(F.min(F.struct("place", "over", "tokens")).alias("crossing")) \
+        .select(*LEVELS, (F.col("crossing.place") + closer).alias("end_place"))
     plan = written(budgets.join(cut.select(*LEVELS, F.col("range").alias("end_range")), LEVELS, "left")
                    .join(ended, LEVELS, "left"), "mixing-plan")
     # A leaf whose rest covers all of its tokens has no end: it is taken whole.

@@ -197,6 +197,24 @@ def test_mixture_draws_whole_epochs_and_a_prefix(spark):
     assert times == again
 
 
+def test_mixture_comes_as_close_to_each_budget_as_documents_allow(spark):
+    rng = random.Random(9)
+    texts = ["word " * rng.choice([1, 5, 40, 300]) for _ in range(400)]
+    docs = corpus(spark, texts).withColumn("mix_epoch", mixing.F.lit(7))
+    plan = mixing.Mixture(weights={"source": {"s0": 3, "s1": 1}}, budget_share=0.7, max_epochs=3)
+    drawn = mixing.mix(docs, mixing.F.lit("all"), plan)
+    assert drawn.columns.count("mix_epoch") == 1
+    tokens = Counter()
+    for row in drawn.collect():
+        tokens[row.lang or "", row.source] += len(row.text.split())
+    sizes = Counter()
+    for row in docs.collect():
+        sizes[row.lang or "", row.source] += len(row.text.split())
+    leaves = spark.createDataFrame([("all", *leaf, n) for leaf, n in sizes.items()], "domain string, lang string, source string, tokens bigint")
+    for leaf in mixing.leaf_budgets(leaves, plan).collect():
+        assert abs(tokens[leaf.lang, leaf.source] - leaf.budget) <= 150  # half of the longest document
+
+
 def test_main_text():
     page = """<!DOCTYPE html><html><head><title>No</title><script>var a="<p>no</p>"</script></head><body>
       <header><h2>Site</h2></header><nav><a href=/>Menu</a></nav><div class="cookie-notice">Accept</div>
