@@ -309,12 +309,6 @@ def invalid_value_counters() -> list[Counter]:
     return counters + [Counter(REJECTED, None, F.count_if("rejected"))]
 
 
-def repeated_invoice_counters() -> list[Counter]:
-    """Accepted rows whose invoice number already appeared in the file."""
-    repeats = F.count_if(is_accepted()) - F.count_distinct(F.when(is_accepted(), F.col("invoice")))
-    return [Counter(REPEATED_INVOICE, "invoice", repeats)]
-
-
 def relation_counters() -> list[Counter]:
     """Accepted rows breaking each money relation (needs the file's fields)."""
     counters = []
@@ -351,15 +345,16 @@ def count_issues(rows: DataFrame, manifest: DataFrame | None, counters: list[Cou
     """Evaluate many per-workbook counters in one aggregation pass.
 
     With a manifest, rows are restricted to admissible files and carry the
-    file's fields (for rules that depend on them); the result is unpivoted
-    into issue rows with zero counts dropped.
+    file's fields (for rules that depend on them).  All counters are plain
+    conditional counts, so the rows are aggregated by hash and never sorted; the
+    fields are joined to the few counts again to leave out those that a file
+    cannot have.  Zero counts are dropped.
     """
-    if manifest is not None:
-        rows = rows.join(manifest.where("admissible").select("file_id", "fields"), "file_id")
-        fields = F.first("fields").alias("fields")
-    else:
-        fields = F.array().cast("array<string>").alias("fields")
-    counts = rows.groupBy("file_id").agg(fields, *[c.count.alias(f"c{i}") for i, c in enumerate(counters)])
+    facts = None if manifest is None else manifest.where("admissible").select("file_id", "fields")
+    if facts is not None:
+        rows = rows.join(facts, "file_id")
+    counts = rows.groupBy("file_id").agg(*[c.count.alias(f"c{i}") for i, c in enumerate(counters)])
+    counts = counts.withColumn("fields", F.array().cast("array<string>")) if facts is None else counts.join(facts, "file_id")
     entries = F.array(*[F.struct(F.lit(c.kind).alias("kind"), F.lit(c.field).cast("string").alias("field"),
                                  F.col(f"c{i}").cast("bigint").alias("count"),
                                  F.lit(c.present).cast("string").alias("present"))
@@ -379,8 +374,15 @@ def invalid_values(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def repeated_invoices(accepted: DataFrame) -> DataFrame:
-    """Accepted rows whose invoice number already appeared in the workbook."""
-    return count_issues(accepted, None, repeated_invoice_counters())
+    """Accepted rows whose invoice number already appeared in the workbook.
+
+    Counted in two steps, per invoice and then per file, so that no task holds
+    the invoice numbers of a whole workbook.
+    """
+    invoices = accepted.groupBy("file_id", "invoice").agg(F.count("*").alias("lines"))
+    return (invoices.groupBy("file_id").agg((F.sum("lines") - F.count("invoice")).alias("count"))
+            .select("file_id", F.lit(REPEATED_INVOICE).alias("kind"), F.lit("invoice").alias("field"), "count")
+            .transform(_issues))
 
 
 def relations(accepted: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -407,13 +409,15 @@ def file_issues(accepted: DataFrame, parsed: DataFrame, manifest: DataFrame,
                 admission: DataFrame | None = None) -> DataFrame:
     """Every per-workbook issue of the admissible workbooks.
 
-    All counting rules share one aggregation pass over the parsed rows;
-    duplicates add a signature pass and missing fields read the manifest.
+    All conditional counts share one aggregation pass over the parsed rows;
+    repeated invoices and duplicates are grouped on their own, and missing fields
+    read the manifest.
     """
-    counters = (invalid_value_counters() + repeated_invoice_counters() + relation_counters()
+    counters = (invalid_value_counters() + relation_counters()
                 + value_rule_counters() + source_year_counters() + date_order_counters())
     return (missing_fields(manifest)
             .unionByName(count_issues(parsed, manifest, counters))
+            .unionByName(repeated_invoices(accepted))
             .unionByName(duplicate_counts(accepted)))
 
 

@@ -116,6 +116,12 @@ def busiest_customer(sales: DataFrame) -> DataFrame:
             .select("customer_name"))
 
 
+def only_customer(sales: DataFrame) -> DataFrame:
+    """The customer name of ``sales`` if all rows that have one share it, else no row."""
+    names = sales.agg(F.min("customer_name").alias("customer_name"), F.max("customer_name").alias("last"))
+    return names.where(F.col("customer_name") == F.col("last")).select("customer_name")
+
+
 def _leader(rows: DataFrame, key: str, dimension: str, alias: str) -> DataFrame:
     """Per ``key``: the member of ``dimension`` ranked first by net."""
     per_member = rows.groupBy(key, dimension).agg(F.sum("net").alias("net"))
@@ -124,16 +130,18 @@ def _leader(rows: DataFrame, key: str, dimension: str, alias: str) -> DataFrame:
             .where(F.col("_rank") == 1).select(key, F.col(dimension).alias(alias)))
 
 
-def customer_detail(sales: DataFrame, customer_name: str | None = None) -> DataFrame:
+def customer_detail(sales: DataFrame, customer_name: str | DataFrame | None = None) -> DataFrame:
     """Payer codes and leading brand, therapy and plant of one customer name.
 
-    Without a name, the customer name with the most rows is used.  The
+    The name may also be given as a table of at most one row.  Without a name, the
+    customer name with the most rows is used.  The
     selection is a semi join with a one-row frame, so the name never passes
     through the driver; the leaders are keyed by the customer name and
     joined on it.  Columns: customer_name, customer_ids, top_brand,
     top_therapy, top_plant.
     """
     chosen = (busiest_customer(sales) if customer_name is None
+              else customer_name if isinstance(customer_name, DataFrame)
               else sales.sparkSession.range(1).select(F.lit(customer_name).alias("customer_name")))
     rows = sales.join(F.broadcast(chosen), "customer_name", "left_semi")
     out = rows.groupBy("customer_name").agg(

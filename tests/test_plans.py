@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from salesframe.operators import kpis, normalize
+from salesframe.operators import audit, distributions, kpis, normalize, tax
 from salesframe.plans import pages
 from salesframe.plans.ingest import run_ingest
 from salesframe.sources.tables import WorkbookTables
@@ -53,3 +55,35 @@ def test_snapshot_holds_pages_and_metadata(spark, run):
     assert coverage.rows == run.sales.count()
     assert {t for p, t in written if p == "metadata"} == {"coverage", "dimension_options", "partial_month", "constant_fields"}
     assert spark.read.parquet(written["overview", "kpis"]).first().rows == coverage.rows
+
+
+def test_audit_counts_without_sorting_the_rows(run):
+    counters = audit.invalid_value_counters() + audit.relation_counters() + audit.value_rule_counters()
+    for issues in (audit.count_issues(run.parsed, run.manifest, counters), audit.repeated_invoices(run.accepted)):
+        assert "HashAggregate" in plan_of(issues) and "SortAggregate" not in plan_of(issues)
+
+
+def test_customer_detail_follows_the_filtered_rows(run):
+    known = run.sales.where("customer_name is not null")
+    one = known.groupBy("customer_name").agg(F.min("invoice").alias("invoice")).orderBy("customer_name").first()
+    of_one = known.where(F.col("customer_name") == one.customer_name)
+    assert [r.customer_name for r in pages.page_bundle(of_one, "customers")["customer_detail"].collect()] == [one.customer_name]
+    assert pages.page_bundle(known, "customers")["customer_detail"].collect() == []
+
+
+def test_pages_rank_by_the_chosen_measure(run):
+    ranked = pages.page_bundle(run.sales, "geography", metric="quantity")["rank_plant_name"].orderBy("rank").collect()
+    assert [r.quantity for r in ranked] == sorted((r.quantity for r in ranked), reverse=True)
+
+
+def test_report_tables_keep_the_right_rows(run):
+    tables = {}
+    for r in pages.report_tables(run.sales).orderBy("page", "table", "position").collect():
+        tables.setdefault((r.page, r.table), []).append(json.loads(r.record))
+    shelf = [(r["days"], r["brand"]) for r in tables["pharma-risk", "brand_shelf"]]
+    days = sorted((r.days, r.brand) for r in distributions.brand_shelf(run.sales).where("brand is not null and days is not null").collect())
+    assert shelf == days[:8]
+    totals = tax.plant_tax(run.sales).where("plant_name is not null").collect()
+    largest = sorted((r.total for r in totals if r.total is not None), reverse=True)[:8]
+    assert [r.get("total") for r in tables["tax", "plant_tax"]][:len(largest)] == largest
+    assert all(r.get("name") is not None for (_, table), rows in tables.items() if table.startswith("rank_") for r in rows)
