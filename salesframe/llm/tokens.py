@@ -32,13 +32,12 @@ SECTIONS = (("license", r"(?i)\blicen[sc]ed?\b|\ball rights reserved\b|\bcopyrig
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer of a rank file, and the bytes of each of its tokens."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+def tokenizer(rank_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The tokenizer of a rank file's content, and the bytes of each of its tokens."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     lengths[list(ranks.values())] = list(map(len, ranks))
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
 def tokens_by_span(token_bytes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -64,10 +63,12 @@ def section_tokens(documents: DataFrame, ranks_path: str, sections: tuple[tuple[
     """
     ship_package(documents.sparkSession)
     patterns = [re.compile(p) for _, p in sections]
+    with open(ranks_path, "rb") as file:  # workers get its content with the job
+        rank_file = documents.sparkSession.sparkContext.broadcast(file.read())
 
     @F.pandas_udf("array<struct<section: int, n_lines: bigint, n_chars: bigint, n_tokens: bigint>>")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding, lengths = tokenizer(ranks_path)
+        encoding, lengths = tokenizer(rank_file.value)
         for batch in batches:
             found = []
             for text in batch:

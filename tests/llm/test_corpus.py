@@ -255,7 +255,7 @@ def test_section_tokens(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS)
     rows = [*texts, "Licensed under X.\n\n\n  body | a | b\nend"]
     got = tokens.section_tokens(corpus(spark, rows), path).collect()
-    encoding: tiktoken.Encoding = tokens.tokenizer(path)[0]
+    encoding: tiktoken.Encoding = tokens.tokenizer(Path(path).read_bytes())[0]
     for i, text in enumerate(rows):
         own = [r for r in got if r.doc_id == i]
         assert sum(r.n_tokens for r in own) == len(encoding.encode_ordinary(text or ""))
