@@ -147,12 +147,33 @@ def with_signature(df: DataFrame, with_extra: bool = True) -> DataFrame:
                      F.xxhash64(content).alias("sig_a"), F.hash(content).alias("sig_b"))
 
 
+# Bits of the filter that tells rows with a repeated signature from others:
+# 2^20 words of 64 bits, whatever the input.
+FILTER_BITS = 1 << 26
+
+
+def with_repeated_signature(signed: DataFrame, repeated: DataFrame, group: list[str]) -> DataFrame:
+    """The rows of ``signed`` whose ``group`` columns, sig_a among them, are a row of ``repeated``.
+
+    A bit for each repeated signature is set in a filter of fixed size, which
+    is broadcast.  Rows without their bit repeat nothing and go before any
+    shuffle; the join then removes those that share a bit by chance.
+    """
+    word = F.pmod(F.shiftright("sig_a", 6), F.lit(FILTER_BITS // 64)).alias("_word")
+    place = F.pmod("sig_a", F.lit(64)).cast("int")
+    bits = repeated.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("_bits"))
+    near = (signed.withColumn("_word", word).join(F.broadcast(bits), "_word")
+            .where(F.getbit("_bits", place) == 1).drop("_word", "_bits"))
+    # An inner join, as the optimizer would move a semi join before the filter; the groups are unique.
+    return near.join(repeated, group).select(*signed.columns)
+
+
 def duplicate_candidates(rows: DataFrame, keys: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """Rows whose signature repeats within their ``keys`` group."""
     signed = with_signature(rows)
     group = [*keys, "sig_a", "sig_b"]
     repeated = signed.groupBy(*group).count().where(F.col("count") > 1).select(*group)
-    return signed.join(repeated, group, "left_semi")
+    return with_repeated_signature(signed, repeated, group)
 
 
 def duplicate_counts(accepted: DataFrame) -> DataFrame:
@@ -514,7 +535,7 @@ def overlap(accepted: DataFrame) -> DataFrame:
     signed = with_signature(accepted, with_extra=False)
     shared_sigs = (signed.select("file_id", "sig_a", "sig_b").distinct()
                    .groupBy("sig_a", "sig_b").count().where(F.col("count") > 1).select("sig_a", "sig_b"))
-    candidates = signed.join(shared_sigs, ["sig_a", "sig_b"], "left_semi")
+    candidates = with_repeated_signature(signed, shared_sigs, ["sig_a", "sig_b"])
     per_content = (candidates.select("file_id", "content").distinct()
                    .groupBy("content").agg(F.array_sort(F.collect_list("file_id")).alias("files"))
                    .where(F.size("files") > 1))

@@ -178,3 +178,22 @@ def test_relations_are_exact(spark):
                                      "exact_rate_before decimal(38,18), off boolean")
     _, off = audit.relation_rules()["Gross sales formula mismatch"]
     assert df.where(off != F.col("off")).count() == 0
+
+
+def test_only_repeated_rows_are_shuffled(spark):
+    """Even where nothing may be broadcast by size, wide rows that repeat nothing stay where they are."""
+    # Contents made up for the test: every hundredth is there twice.
+    signed = spark.range(0, 2000).select(
+        F.when(F.col("id") % 100 == 1, F.col("id") - 1).otherwise(F.col("id")).alias("content"), F.col("id").alias("row_id")) \
+        .select("*", F.xxhash64("content").alias("sig_a"), F.hash("content").alias("sig_b"))
+    group = ["sig_a", "sig_b"]
+    repeated = signed.groupBy(*group).count().where("count > 1").select(*group)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = audit.with_repeated_signature(signed, repeated, group)
+        assert sorted(r.row_id for r in found.collect()) == sorted(i for n in range(0, 2000, 100) for i in (n, n + 1))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "getbit" in plan and plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
