@@ -118,6 +118,18 @@ def test_overlap(env):
     assert got == dict(want)
 
 
+def test_repeated_rows_are_found_by_their_stored_signature(env):
+    _, run, _, _ = env
+    computed = audit.duplicate_candidates(run.accepted.drop(*audit.STORED_SIGNATURE))
+    stored = audit.duplicate_candidates(run.accepted)
+    ids = sorted(r.row_id for r in stored.select("row_id").collect())
+    assert ids and ids == sorted(r.row_id for r in computed.select("row_id").collect())
+    # Looking for repeated signatures reads no cell.
+    signatures = audit.with_signature(run.parsed).groupBy("file_id", "sig_a", "sig_b").count()
+    plan = signatures._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<file_id:bigint,content_sig_a:bigint,content_sig_b:int>" in plan
+
+
 def test_duplicate_flags(env):
     model, run, _, _ = env
     first = {}
