@@ -92,3 +92,11 @@ def test_day_intervals_ignore_the_session_time_zone(spark):
         assert (r.ab, r.ca, r.ac) == (2.0, -1.0, 0.0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_cells_lose_all_white_space_whatever_their_row_holds(spark):
+    # Made-up rows: plain ASCII, letters beyond it, and rarer white space in one cell only.
+    rows = [[" a b ", None, "", "  "], [" é ", "x  "], [" a ", "\tb \u00a0", " \u2003", "c\td "], [None], []]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, cells array<string>")
+    got = df.selectExpr("i", f"transform({sql.plain_cells('cells')}, c -> trim(c)) AS cells").collect()
+    assert {r.i: r.cells for r in got} == {i: [c if c is None else c.strip() for c in r] for i, r in enumerate(rows)}
