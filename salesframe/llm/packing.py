@@ -15,6 +15,7 @@ import os
 import random
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -37,6 +38,8 @@ GROUP, ISLANDS, POPULATION, CHILDREN, MIGRATIONS, OPENED = 4096, 3, 4, 12, 2, 64
 
 # Words whose tokens a worker remembers, and bytes of text that are encoded at once.
 REMEMBERED, PIECE = 400_000, 1 << 20
+# New words that are encoded in one text, and the control character that ends each.
+TOGETHER, MARK = 256, b"\x01"
 
 
 # Tokens
@@ -52,6 +55,8 @@ class Encoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # The one token that MARK is; no text without MARK has it.
+        self.mark, = self._ids([MARK.decode()])[0]
         self.forget()
 
     def forget(self) -> None:
@@ -59,23 +64,32 @@ class Encoder:
         self.tokens = np.empty(0, np.uint32)
         self.begins = np.zeros(1, np.int64)
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.numbers]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        self.tokens = np.concatenate([self.tokens, *[np.array(ids, np.uint32) for ids in found]])
-        self.begins = np.append(self.begins, self.begins[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64))
+        """Encode new words, many in one text with MARK after each: a text costs as much to start as a word to encode."""
+        marked = [w for w in words if MARK in w]  # these are encoded one by one
+        new = [w for w in words if MARK not in w]
+        together = [b"".join(w + b" " + MARK + b" " for w in new[i:i + TOGETHER]).decode() for i in range(0, len(new), TOGETHER)]
+        ids = np.fromiter(chain.from_iterable(self._ids(together)), np.uint32)
+        ends = np.flatnonzero(ids == self.mark)
+        alone = self._ids([w.decode() for w in marked])
+        counts = np.concatenate((np.diff(ends, prepend=-1) - 1, np.array([len(own) for own in alone], np.int64)))
+        self.numbers.update(zip(chain(new, marked), range(len(self.numbers), len(self.numbers) + len(words))))
+        self.tokens = np.concatenate((self.tokens, np.delete(ids, ends), np.fromiter(chain.from_iterable(alone), np.uint32)))
+        self.begins = np.append(self.begins, self.begins[-1] + np.cumsum(counts))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The tokens of every text."""
         split = [text.split() for text in texts]
         if len(self.numbers) > REMEMBERED:
             self.forget()
-        unknown = {w for words in split for w in words if w not in self.numbers}
+        unknown = set(chain.from_iterable(split)).difference(self.numbers)
         if unknown:
             self._learn(unknown)
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        words = np.fromiter((self.numbers[w] for own in split for w in own), np.int64, int(sizes.sum()))
+        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
         counts = self.begins[words + 1] - self.begins[words]
         ends = np.cumsum(counts)
         tokens = self.tokens[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.begins[words] - ends + counts, counts)]

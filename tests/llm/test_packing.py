@@ -55,6 +55,24 @@ def test_documents_are_encoded_as_a_whole(spark, vocabulary):
     assert gapless(packed, 512) == -(-sum(r.length for r in got) // 512)
 
 
+def test_new_words_are_encoded_together(vocabulary):
+    class Counting:
+        """A tokenizer that counts the texts it is given."""
+        texts = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    own = packing.Encoder(vocabulary)
+    own.tokenizer = Counting()
+    # Made-up words, two of them with the control character that separates words.
+    text = " ".join([f"word{i}, Naïve{i}" for i in range(1000)] + ["a\x01b", "\x01", "end"])
+    assert own.encode([text.encode()])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert own.tokenizer.texts < 20
+
+
 def test_many_groups_are_packed_like_one(spark):
     rng = random.Random(7)
     lengths = [rng.choice([rng.randrange(1, 100), rng.randrange(1, 100), rng.randrange(30, 70)]) for _ in range(3 * packing.GROUP)]
